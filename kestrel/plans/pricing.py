@@ -21,7 +21,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from kestrel.operators import features as feat
 from kestrel.operators import regression as reg
@@ -30,6 +29,7 @@ from kestrel.operators.ranking import global_index
 from kestrel.session import read_table, workspace, write_and_reload
 from kestrel.sources.csv import read_csv_inferred
 from kestrel.sources.streams import table_stream
+from kestrel.streaming import sinks
 
 CARS = "used_cars"
 REQUESTS = "price_requests"
@@ -155,39 +155,23 @@ def score_requests(requests: DataFrame, model: PipelineModel, features: list[fea
     )
 
 
-def _read_optional(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def record_outcomes(scored: DataFrame, history_path: str, quarantine_path: str, batch_id: int | None = None) -> None:
     """Append successes to the history and failures to the quarantine, once per request.
 
     Without ``batch_id`` rows already in the history are skipped and the rest
     appended.  With ``batch_id`` (a streaming micro-batch) the tables are
-    partitioned by batch and this batch's partition is overwritten, after
-    skipping keys recorded by earlier batches, so replaying a batch after a
-    restart writes the same rows again instead of adding them twice.
+    partitioned by batch and written with :func:`sinks.write_new_keys`, so a
+    replayed batch rewrites the same rows instead of adding them twice.
     """
     spark = scored.sparkSession
     ok = scored.where(F.col("error").isNull()).select(*HISTORY_COLUMNS)
     failed = scored.where(F.col("error").isNotNull()).select(REQUEST_KEY, *NUMERIC, *CATEGORICAL, "error")
     for rows, path in ((ok, history_path), (failed, quarantine_path)):
-        seen = _read_optional(spark, path)
         if batch_id is None:
+            seen = sinks.read_optional(spark, path)
             req.append_new(rows, seen, REQUEST_KEY).write.mode("append").parquet(path)
         else:
-            if seen is not None:
-                seen = seen.where(F.col("batch_id") < batch_id)
-            fresh = req.append_new(rows, seen, REQUEST_KEY).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            (
-                fresh.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(path)
-            )
+            sinks.write_new_keys(rows, path, REQUEST_KEY, batch_id)
 
 
 def score_price_requests(
@@ -228,7 +212,7 @@ def stream_price_scoring(
     tables_dir: str,
     model_dir: str | None = None,
     out_dir: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Score ``price_requests`` as a file stream and append successes to the history.
 
@@ -246,11 +230,5 @@ def stream_price_scoring(
         record_outcomes(scored, history, quarantine, batch_id)
 
     stream = table_stream(spark, tables_dir, REQUESTS, files_per_batch)
-    query = (
-        stream.writeStream.foreachBatch(score_batch)
-        .option("checkpointLocation", os.path.join(out, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(history).select(*HISTORY_COLUMNS)
+    sinks.for_each_batch(stream, score_batch, os.path.join(out, "checkpoint"))
+    return sinks.read_keyed(spark, history).select(*HISTORY_COLUMNS)
