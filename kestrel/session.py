@@ -76,3 +76,16 @@ def local_session(app: str = "kestrel", cores: str = "*", shuffle_partitions: in
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
+
+
+def ship_code() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Jobs with Arrow UDFs call this before building their plan, so executors
+    need not have the package installed: cloudpickle serialises the
+    functions themselves instead of a reference to an importable module.
+    """
+    import kestrel
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(kestrel)
