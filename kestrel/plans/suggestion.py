@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators import ngrams
+from kestrel.operators import ngrams, neural
 from kestrel.session import read_table, workspace, write_and_reload
 
 SENTENCES = "sentences"
@@ -121,3 +121,43 @@ def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokens = ngrams.corpus_tokens(_corpus(spark, tables_dir))
     vocab = ngrams.vocabulary_index(tokens)
     return ngrams.training_sequences(ngrams.token_ids(tokens, vocab))
+
+
+def train_neural_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None, settings=None):
+    """Fit the next-word network on the corpus and store it with its vocabulary.
+
+    Returns the weights, the stored vocabulary and the training history.
+    """
+    settings = settings or neural.FitSettings()
+    out = out_dir or workspace(spark, "neural_next_word")
+    tokens = ngrams.corpus_tokens(_corpus(spark, tables_dir))
+    vocab = write_and_reload(ngrams.vocabulary_index(tokens), os.path.join(out, "vocabulary"))
+    sequences = ngrams.training_sequences(ngrams.token_ids(tokens, vocab))
+    size = vocab.agg(F.max("word_id")).first()[0]
+    params, history = neural.fit_next_word(sequences, (size or 0) + 1, out, settings)
+    neural.save_params(spark, params, os.path.join(out, "model"))
+    return params, vocab, neural.history_frame(spark, history)
+
+
+def neural_next_word_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the network; one row per training round with its mean loss."""
+    return train_neural_model(spark, tables_dir)[2]
+
+
+def neural_predictor(params, vocab: DataFrame, k: int = 3):
+    """A function from ``(event_id, text)`` rows to their ``k`` likeliest next words."""
+    def predict(events: DataFrame) -> DataFrame:
+        return neural.predict_next_words(neural.context_ids(events, vocab), params, vocab, k)
+
+    return predict
+
+
+def neural_next_word_predict(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Three likeliest next words per typing event under the network (trained first when no folder is given)."""
+    if model_dir:
+        params = neural.load_params(spark, os.path.join(model_dir, "model"))
+        vocab = spark.read.parquet(os.path.join(model_dir, "vocabulary"))
+    else:
+        params, vocab, _ = train_neural_model(spark, tables_dir)
+    events = _events(spark, tables_dir).select("event_id", "text")
+    return neural_predictor(params, vocab)(events)
