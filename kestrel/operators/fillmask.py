@@ -9,11 +9,14 @@ metrics read any table of ranked predictions and do not depend on the model.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.formats import probability_line
 from kestrel.functions.text import split_words, strip_space
+from kestrel.session import ship_code
 
 MASK = "[MASK]"
 NO_MASK_WARNING = "⚠️ No [MASK] token found in input."
@@ -152,3 +155,97 @@ def match_accuracy(matches: DataFrame) -> DataFrame:
     return agg.select(
         "examples", "matches", F.try_divide(F.col("matches").cast("double"), F.nullif("examples", F.lit(0))).alias("accuracy")
     )
+
+
+def model_logits(prompts: DataFrame, make_model, id_col: str = "prompt_id", text_col: str = "text", batch_rows: int = 32) -> DataFrame:
+    """Run a masked language model over prompt text: one row per prompt and mask with its logits.
+
+    ``make_model`` is called once per Python task and returns a function
+    from a list of texts to, per text, the logits of each mask position in
+    text order (a list of float arrays over the vocabulary).  Prompts are
+    scored ``batch_rows`` at a time inside ``mapInPandas``; the output has the
+    layout of stored model output, so every ranking and evaluation job reads
+    it the same way.
+    """
+    ship_code()
+    schema = f"{id_col} bigint, mask_no int, logits array<float>"
+
+    def run(batches):
+        model = make_model()
+        for pdf in batches:
+            for start in range(0, len(pdf), batch_rows):
+                part = pdf.iloc[start:start + batch_rows]
+                texts = [t if isinstance(t, str) else "" for t in part[text_col]]
+                ids, masks, logits = [], [], []
+                for key, per_mask in zip(part[id_col], model(texts)):
+                    for no, row in enumerate(per_mask, start=1):
+                        ids.append(key)
+                        masks.append(no)
+                        logits.append(np.asarray(row, dtype=np.float32))
+                if ids:
+                    yield pd.DataFrame({id_col: ids, "mask_no": masks, "logits": logits}).astype({"mask_no": "int32"})
+
+    return prompts.select(id_col, text_col).mapInPandas(run, schema)
+
+
+def onnx_fill_mask(model_path: str, tokenizer_path: str, mask_token: str = MASK):
+    """A ``make_model`` for :func:`model_logits` from an exported model and tokenizer file.
+
+    ``model_path`` is an ONNX masked language model taking ``input_ids`` and
+    ``attention_mask`` (and ``token_type_ids`` when it declares them) and
+    returning logits ``batch x tokens x vocabulary``; ``tokenizer_path`` is a
+    tokenizer file of the ``tokenizers`` library.  Both must be readable from
+    every executor.
+    """
+
+    def make():
+        import onnxruntime
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(tokenizer_path)
+        mask_id = tokenizer.token_to_id(mask_token)
+        session = onnxruntime.InferenceSession(model_path, providers=["CPUExecutionProvider"])
+        names = {i.name for i in session.get_inputs()}
+
+        def predict(texts):
+            encoded = tokenizer.encode_batch(texts)
+            width = max((len(e.ids) for e in encoded), default=0)
+            ids = np.zeros((len(texts), width), dtype=np.int64)
+            attention = np.zeros_like(ids)
+            for r, e in enumerate(encoded):
+                ids[r, : len(e.ids)] = e.ids
+                attention[r, : len(e.ids)] = 1
+            feed = {"input_ids": ids, "attention_mask": attention}
+            if "token_type_ids" in names:
+                feed["token_type_ids"] = np.zeros_like(ids)
+            out = session.run(None, feed)[0]
+            return [[out[r, pos] for pos in np.flatnonzero(ids[r] == mask_id)] for r in range(len(texts))]
+
+        return predict
+
+    return make
+
+
+def display_text(ranked_lines: DataFrame, id_col: str = "prompt_id") -> DataFrame:
+    """Per prompt, its display lines in mask and rank order joined by line breaks (the warning alone when it has no mask)."""
+    # A prompt holds a handful of masks of k lines each, so each group is small.
+    lines = ranked_lines.groupBy(id_col).agg(
+        F.array_sort(F.collect_list(F.struct(F.coalesce("mask_no", F.lit(0)).alias("m"), F.coalesce("rank", F.lit(0)).alias("r"), "line"))).alias("_l")
+    )
+    return lines.select(id_col, F.array_join(F.transform("_l", lambda s: s["line"]), "\n").alias("output"))
+
+
+def flag_rows(prompts: DataFrame, outputs: DataFrame, flags: DataFrame, k: int = 5, id_col: str = "prompt_id") -> DataFrame:
+    """The flag-log record of each flagged result: inputs, output, flag, user and time.
+
+    ``flags`` holds ``(prompt_id, flag, username, flagged_at)``.
+    """
+    joined = flags.join(prompts.select(id_col, "text"), id_col).join(outputs, id_col, "left")
+    return joined.select(
+        "text",
+        F.lit(k).cast("int").alias("top_k"),
+        F.coalesce("output", F.lit("")).alias("output"),
+        F.coalesce("flag", F.lit("")).alias("flag"),
+        F.coalesce("username", F.lit("")).alias("username"),
+        F.col("flagged_at").alias("timestamp"),
+    )

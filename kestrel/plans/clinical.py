@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import clinical, fillmask
 from kestrel.session import read_table, workspace, write_and_reload
+from kestrel.sources.csv import append_flag_log, read_flag_log
 
 
 def _notes(spark, tables_dir):
@@ -112,3 +113,20 @@ def evaluate_fill_mask_model(spark: SparkSession, tables_dir: str, out_dir: str
         .select(F.lit("scored_prompts"), F.col("v"))
     )
     return hit.union(bias).union(acc).union(scored).toDF("metric", "value")
+
+
+def fill_mask_model_inference(spark: SparkSession, tables_dir: str, make_model) -> DataFrame:
+    """Logits per prompt and mask under the caller's masked language model."""
+    return fillmask.model_logits(_prompts(spark, tables_dir), make_model)
+
+
+def flag_log_append(spark: SparkSession, tables_dir: str, flags: DataFrame, log_path: str | None = None, k: int = 5) -> DataFrame:
+    """Append the flagged fill-mask results to a CSV log and return the whole log.
+
+    ``flags`` names the flagged prompts: ``(prompt_id, flag, username, flagged_at)``.
+    The output field is the display text of the prompt's predictions.
+    """
+    path = log_path or os.path.join(workspace(spark, "flag_log"), "log_csv")
+    outputs = fillmask.display_text(fillmask.all_mask_lines(_prompts(spark, tables_dir), _ranked(spark, tables_dir, k)))
+    append_flag_log(fillmask.flag_rows(_prompts(spark, tables_dir), outputs, flags, k), path)
+    return read_flag_log(spark, path)

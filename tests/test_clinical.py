@@ -86,3 +86,39 @@ def test_label_match_first_word_substring(spark):
     assert got == {1: ("adrenal", True), 2: ("ren", False), 3: ("unknown", False)}
     acc = fillmask.match_accuracy(fillmask.label_match(prompts, first)).first()
     assert (acc.examples, acc.matches) == (3, 1)
+
+
+def test_model_logits_per_mask(spark):
+    from kestrel.operators import fillmask
+
+    prompts = spark.createDataFrame(
+        # Made up prompts for the test.
+        [(1, "a [MASK] b [MASK]"), (2, "no mask here [mask]"), (3, None)], "prompt_id bigint, text string"
+    )
+
+    def make():
+        def predict(texts):
+            return [[[float(len(t)), float(i)] for i in range(t.count("[MASK]"))] for t in texts]
+
+        return predict
+
+    rows = sorted((r.prompt_id, r.mask_no, list(r.logits)) for r in fillmask.model_logits(prompts, make).collect())
+    assert rows == [(1, 1, [17.0, 0.0]), (1, 2, [17.0, 1.0])]
+
+
+def test_flag_log_round_trip_with_line_breaks(spark, tmp_path):
+    import datetime as dt
+
+    from kestrel.sources.csv import append_flag_log, read_flag_log
+
+    when = dt.datetime(2025, 8, 23, 11, 4, 58, 84113)
+    rows = spark.createDataFrame(
+        # A made up flagged result whose fields hold line breaks, quotes and commas.
+        [("Symptoms include [MASK].\n", 5, 'fatigue (0.1445)\n"confusion", (0.1074)', "x", "u1", when)],
+        "text string, top_k int, output string, flag string, username string, timestamp timestamp",
+    )
+    path = str(tmp_path / "log")
+    append_flag_log(rows, path)
+    append_flag_log(rows, path)
+    back = read_flag_log(spark, path).collect()
+    assert len(back) == 2 and all(tuple(r) == tuple(rows.first()) for r in back)
