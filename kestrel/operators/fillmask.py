@@ -53,7 +53,9 @@ def with_softmax(logits: DataFrame, logits_col: str = "logits", out: str = "p")
 def softmax_scores(logits: DataFrame) -> DataFrame:
     """One row per prompt, mask and token id with its probability."""
     probs = with_softmax(logits).select("prompt_id", "mask_no", "p")
-    return probs.select("prompt_id", "mask_no", F.posexplode("p").alias("token_id", "probability")).select(
+    # The outer form keeps the optimizer from copying the softmax into an inferred size filter.
+    exploded = probs.select("prompt_id", "mask_no", F.posexplode_outer("p").alias("token_id", "probability"))
+    return exploded.where(F.col("token_id").isNotNull()).select(
         "prompt_id", "mask_no", F.col("token_id").cast("int").alias("token_id"), "probability"
     )
 
@@ -74,8 +76,8 @@ def top_k(logits: DataFrame, wordpieces: DataFrame, k: int = 5) -> DataFrame:
         1,
         k,
     )
-    best = with_softmax(logits).select("prompt_id", "mask_no", F.posexplode(ranked).alias("pos", "b"))
-    best = best.select(
+    best = with_softmax(logits).select("prompt_id", "mask_no", F.posexplode_outer(ranked).alias("pos", "b"))
+    best = best.where(F.col("pos").isNotNull()).select(
         "prompt_id", "mask_no", (F.col("pos") + 1).cast("int").alias("rank"),
         F.col("b.token_id").cast("int").alias("token_id"), F.col("b.probability").alias("probability"),
     )

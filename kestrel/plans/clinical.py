@@ -42,7 +42,8 @@ def build_cloze_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _logits(spark, tables_dir):
-    return read_table(spark, tables_dir, "mask_logits").dropDuplicates(["prompt_id", "mask_no"])
+    # One row per prompt and mask: the table holds no repeated rows.
+    return read_table(spark, tables_dir, "mask_logits")
 
 
 def _prompts(spark, tables_dir):
