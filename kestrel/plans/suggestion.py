@@ -8,13 +8,15 @@ vocabulary and no model is held on the driver.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import ngrams, neural
-from kestrel.session import read_table, workspace, write_and_reload
+from kestrel.session import checkpoint_root, read_table, workspace, write_and_reload
+from kestrel.streaming import sinks
 
 SENTENCES = "sentences"
 EVENTS = "typing_events"
@@ -126,10 +128,12 @@ def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_neural_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None, settings=None):
     """Fit the next-word network on the corpus and store it with its vocabulary.
 
-    Returns the weights, the stored vocabulary and the training history.
+    Stored under ``out_dir``, by default the model store of this corpus (see
+    :func:`neural_model_dir`).  Returns the weights, the stored vocabulary and
+    the training history.
     """
     settings = settings or neural.FitSettings()
-    out = out_dir or workspace(spark, "neural_next_word")
+    out = out_dir or neural_model_dir(spark, tables_dir, settings)
     tokens = ngrams.corpus_tokens(_corpus(spark, tables_dir))
     vocab = write_and_reload(ngrams.vocabulary_index(tokens), os.path.join(out, "vocabulary"))
     sequences = ngrams.training_sequences(ngrams.token_ids(tokens, vocab))
@@ -139,8 +143,30 @@ def train_neural_model(spark: SparkSession, tables_dir: str, out_dir: str | None
     return params, vocab, neural.history_frame(spark, history)
 
 
+def neural_model_dir(spark: SparkSession, tables_dir: str, settings=None) -> str:
+    """Where the network trained on this corpus with these settings is stored.
+
+    The folder is named by a digest of the corpus files and the settings, so
+    a changed corpus (new files) gets a new model and an unchanged one reuses
+    the stored network.
+    """
+    settings = settings or neural.FitSettings()
+    files = sorted(read_table(spark, tables_dir, SENTENCES).inputFiles())
+    digest = hashlib.sha256(repr((files, settings)).encode()).hexdigest()[:24]
+    return os.path.join(checkpoint_root(spark), "kestrel", "models", "neural_next_word", digest)
+
+
+def stored_neural_model(spark: SparkSession, tables_dir: str, settings=None):
+    """The stored network of this corpus and its vocabulary, trained first if none is stored."""
+    folder = neural_model_dir(spark, tables_dir, settings)
+    model_path, vocab_path = os.path.join(folder, "model"), os.path.join(folder, "vocabulary")
+    if sinks.read_optional(spark, model_path) is None:
+        train_neural_model(spark, tables_dir, folder, settings)
+    return neural.load_params(spark, model_path), spark.read.parquet(vocab_path)
+
+
 def neural_next_word_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train the network; one row per training round with its mean loss."""
+    """Train the network and store it; one row per training round with its mean loss."""
     return train_neural_model(spark, tables_dir)[2]
 
 
@@ -153,11 +179,11 @@ def neural_predictor(params, vocab: DataFrame, k: int = 3):
 
 
 def neural_next_word_predict(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Three likeliest next words per typing event under the network (trained first when no folder is given)."""
+    """Three likeliest next words per typing event under the stored network of the corpus."""
     if model_dir:
         params = neural.load_params(spark, os.path.join(model_dir, "model"))
         vocab = spark.read.parquet(os.path.join(model_dir, "vocabulary"))
     else:
-        params, vocab, _ = train_neural_model(spark, tables_dir)
+        params, vocab = stored_neural_model(spark, tables_dir)
     events = _events(spark, tables_dir).select("event_id", "text")
     return neural_predictor(params, vocab)(events)
