@@ -40,6 +40,12 @@ def vocabulary_index(tokens: DataFrame) -> DataFrame:
     )
 
 
+def ngram_vocabulary(tokens: DataFrame) -> DataFrame:
+    """Every word the n-gram model can hold: the corpus tokens and the two boundary markers."""
+    markers = tokens.sparkSession.createDataFrame([(START,), (END,)], "word string")
+    return tokens.select(F.col("token").alias("word")).unionByName(markers).distinct()
+
+
 def _pack_first(sentence_id, index):
     shifted = sentence_id.cast(_PACK) + F.lit(str(_ID_SHIFT)).cast(_PACK)
     return shifted * F.lit(_POS_SCALE).cast(_PACK) + index.cast(_PACK)

@@ -98,7 +98,11 @@ def suggestions_for(events: DataFrame, vocab: DataFrame, followers: DataFrame, n
 
 
 def correct_and_suggest(spark: SparkSession, tables_dir: str, neural=None) -> DataFrame:
+    """Corrected text and three slots per event; neural slots use the stored network of the corpus
+    (trained first when none is stored) unless ``neural`` is given."""
     vocab = vocabulary_index(spark, tables_dir)
+    if neural is None:
+        neural = neural_predictor(*stored_neural_model(spark, tables_dir))
     return suggestions_for(_events(spark, tables_dir), vocab, _followers(spark, tables_dir), neural)
 
 

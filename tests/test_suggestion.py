@@ -96,3 +96,20 @@ def test_correct_text_rejoins_only_on_change(spark, models):
     )
     got = {r.event_id: r.corrected_text for r in ngrams.correct_text(events, vocab).collect()}
     assert got == {1: "the red fox", 2: "the  red  fox", 3: "", 4: "   "}
+
+
+def test_ngram_vocabulary_adds_boundary_markers(spark):
+    from kestrel.operators import ngrams
+
+    corpus = spark.createDataFrame([(1, "The red hen."), (2, None)], "sentence_id bigint, text string")
+    words = {r.word for r in ngrams.ngram_vocabulary(ngrams.corpus_tokens(corpus)).collect()}
+    assert words == {"the", "red", "hen", "<s>", "</s>"}
+
+
+def test_text_files_one_row_per_file(spark, tmp_path):
+    from kestrel.sources.text import text_files
+
+    for name, body in (("b.txt", "second\nfile"), ("a.txt", "first file\n")):
+        (tmp_path / name).write_text(body)
+    rows = sorted((r.doc_id, r.path.rsplit("/", 1)[-1], r.text) for r in text_files(spark, str(tmp_path)).collect())
+    assert rows == [(0, "a.txt", "first file\n"), (1, "b.txt", "second\nfile")]
