@@ -187,12 +187,19 @@ def score_price_requests(
 
 
 def quarantined_price_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per request and numeric field that cannot be parsed, with the reason."""
-    return req.field_failures(_requests(spark, tables_dir), REQUEST_KEY, NUMERIC)
+    """One row per request and numeric field that cannot be parsed, with the reason.
+
+    Rows sharing a request_id are copies, so they fail alike: each row is
+    checked where it lies and only the few failure rows are deduplicated.
+    """
+    raw = read_table(spark, tables_dir, REQUESTS)
+    return req.field_failures(raw, REQUEST_KEY, NUMERIC).dropDuplicates([REQUEST_KEY, "field"])
 
 
 def validate_price_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return req.vehicle_form_rules(_requests(spark, tables_dir), REQUEST_KEY)
+    """Form rules per request; copies are checked where they lie and the narrow verdicts deduplicated."""
+    raw = read_table(spark, tables_dir, REQUESTS)
+    return req.vehicle_form_rules(raw, REQUEST_KEY).dropDuplicates([REQUEST_KEY])
 
 
 def history_in_order(history: DataFrame) -> DataFrame:

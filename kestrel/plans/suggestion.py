@@ -19,6 +19,8 @@ from kestrel.session import checkpoint_root, read_table, workspace, write_and_re
 from kestrel.streaming import sinks
 
 SENTENCES = "sentences"
+# Part of the stored network's folder name; raise it when training changes.
+NETWORK_FORMAT = 2
 EVENTS = "typing_events"
 
 
@@ -156,7 +158,7 @@ def neural_model_dir(spark: SparkSession, tables_dir: str, settings=None) -> str
     """
     settings = settings or neural.FitSettings()
     files = sorted(read_table(spark, tables_dir, SENTENCES).inputFiles())
-    digest = hashlib.sha256(repr((files, settings)).encode()).hexdigest()[:24]
+    digest = hashlib.sha256(repr((NETWORK_FORMAT, files, settings)).encode()).hexdigest()[:24]
     return os.path.join(checkpoint_root(spark), "kestrel", "models", "neural_next_word", digest)
 
 

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators.ranking import global_index
+
 
 def text_files(spark: SparkSession, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, path, text)``: each file under ``path`` read whole, numbered by path order.
 
-    Each file is one row, read by one task; numbering uses the sorted paths
-    (one short string per file), so no document text moves for it.
+    Each file is one row, read by one task; numbering ranks the paths alone
+    (range-partitioned, see :func:`global_index`), so no document text moves for it.
     """
     docs = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("path"), F.col("value").alias(text_col))
-    # One row per file: the window orders file names only.
-    ids = docs.select("path").withColumn(id_col, F.row_number().over(Window.orderBy("path")).cast("bigint") - 1)
+    ids = global_index(docs.select("path"), ["path"], name=id_col)
     return ids.join(docs, "path").select(id_col, "path", text_col)
