@@ -147,3 +147,17 @@ def test_form_rules(spark):
     assert got[2] == (False, ["year", "present_price", "kms_driven", "owner", "fuel_type", "seller_type", "transmission"])
     assert got[3] == (False, ["year"])
     assert got[4][0] is False and len(got[4][1]) == 7
+
+
+def test_request_prices_follow_the_coefficients(spark, sf0001):
+    model_dir = tempfile.mkdtemp(prefix="model-")
+    _, coefs = pricing.train_vehicle_model(spark, sf0001, model_dir)
+    table = {r.feature: r.coefficient for r in coefs.collect()}
+    scored = pricing.score_price_requests(spark, sf0001, model_dir=model_dir).where(F.col("error").isNull()).collect()
+    assert scored
+    for r in scored:
+        value = table["(intercept)"] + sum(table[c] * r[c] for c in pricing.NUMERIC)
+        for col in pricing.CATEGORICAL:
+            value += table.get(f"{col}_{r[col]}", 0.0)
+        expected = round(value)
+        assert r.predicted_price == expected or abs(value - math.floor(value) - 0.5) < 1e-9
