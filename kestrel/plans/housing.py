@@ -9,8 +9,6 @@ Requests arrive as text fields, where an absent field counts as zero.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +18,7 @@ from kestrel.operators import features as feat
 from kestrel.operators import regression as reg
 from kestrel.operators import requests as req
 from kestrel.plans.pricing import SavedModel
-from kestrel.session import read_table, workspace
+from kestrel.session import is_stored, model_store, read_table
 
 HOMES = "homes"
 KEY = "home_id"
@@ -62,9 +60,21 @@ def _fit(spark, tables_dir):
     return model, features, laid
 
 
+# Part of the stored model's folder name; raise it when training changes.
+MODEL_FORMAT = 1
+
+
+def stored_model_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Where the home model trained on this table is kept."""
+    return model_store(spark, "home_price", read_table(spark, tables_dir, HOMES), MODEL_FORMAT)
+
+
 def train_home_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> tuple[SavedModel, DataFrame]:
-    """Fit on the training rows, save model and feature list; returns them and the coefficients."""
-    saved = SavedModel(out_dir or workspace(spark, "home_price_model"))
+    """Fit on the training rows, save model and feature list; returns them and the coefficients.
+
+    Saved in ``out_dir``, by default the model store of the homes table.
+    """
+    saved = SavedModel(out_dir or stored_model_dir(spark, tables_dir))
     model, features, _ = _fit(spark, tables_dir)
     reg.save_model(model, saved.model_path)
     feat.save_schema(spark, features, saved.features_path)
@@ -111,5 +121,9 @@ def score_home_requests(spark: SparkSession, requests: DataFrame, model_dir: str
 
 
 def saved_home_model_dir(spark: SparkSession, tables_dir: str) -> str:
-    """Train and save the home model in a fresh folder; returns the folder."""
-    return train_home_model(spark, tables_dir, os.path.join(workspace(spark, "home_price_model"), "saved"))[0].path
+    """The stored home model of this table (trained if none is stored); returns its folder."""
+    saved = SavedModel(stored_model_dir(spark, tables_dir))
+    # The feature list is written after the model, so its presence means both are complete.
+    if not is_stored(spark, saved.features_path):
+        train_home_model(spark, tables_dir, saved.path)
+    return saved.path

@@ -26,7 +26,7 @@ from kestrel.operators import features as feat
 from kestrel.operators import regression as reg
 from kestrel.operators import requests as req
 from kestrel.operators.ranking import global_index
-from kestrel.session import read_table, workspace, write_and_reload
+from kestrel.session import is_stored, model_store, read_table, workspace, write_and_reload
 from kestrel.sources.csv import read_csv_inferred
 from kestrel.sources.streams import table_stream
 from kestrel.streaming import sinks
@@ -110,9 +110,32 @@ def _fit(spark, tables_dir):
     return model, features, laid
 
 
+# Part of the stored model's folder name; raise it when training changes.
+MODEL_FORMAT = 1
+
+
+def stored_model_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Where the vehicle model trained on this listing table is kept."""
+    return model_store(spark, "vehicle_price", read_table(spark, tables_dir, CARS), MODEL_FORMAT)
+
+
+def saved_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> SavedModel:
+    """The model saved in ``model_dir``, else the stored model of the listings (trained if none is stored)."""
+    if model_dir:
+        return SavedModel(model_dir)
+    saved = SavedModel(stored_model_dir(spark, tables_dir))
+    # The feature list is written after the model, so its presence means both are complete.
+    if not is_stored(spark, saved.features_path):
+        train_vehicle_model(spark, tables_dir, saved.path)
+    return saved
+
+
 def train_vehicle_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> tuple[SavedModel, DataFrame]:
-    """Fit on the training rows and save model and feature list; returns them and the coefficients."""
-    saved = SavedModel(out_dir or workspace(spark, "vehicle_price_model"))
+    """Fit on the training rows and save model and feature list; returns them and the coefficients.
+
+    Saved in ``out_dir``, by default the model store of the listing table.
+    """
+    saved = SavedModel(out_dir or stored_model_dir(spark, tables_dir))
     model, features, _ = _fit(spark, tables_dir)
     reg.save_model(model, saved.model_path)
     feat.save_schema(spark, features, saved.features_path)
@@ -133,8 +156,7 @@ def vehicle_actual_vs_predicted(spark: SparkSession, tables_dir: str) -> DataFra
 
 def score_used_cars_with_saved_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every usable listing with a reloaded model (trained and saved first when no folder is given)."""
-    saved = SavedModel(model_dir) if model_dir else train_vehicle_model(spark, tables_dir)[0]
-    model, features = saved.load(spark)
+    model, features = saved_model(spark, tables_dir, model_dir).load(spark)
     laid = feat.lay_out(_used(spark, tables_dir), features, [KEY])
     predicted = reg.prediction(model, features)
     return laid.select(KEY, predicted.alias("predicted"), reg.half_even(predicted).cast("bigint").alias("predicted_rounded"))
@@ -178,8 +200,7 @@ def score_price_requests(
     spark: SparkSession, tables_dir: str, model_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Score all requests; stores ``scored``, appends to ``history`` and ``quarantine`` under ``out_dir``."""
-    saved = SavedModel(model_dir) if model_dir else train_vehicle_model(spark, tables_dir)[0]
-    model, features = saved.load(spark)
+    model, features = saved_model(spark, tables_dir, model_dir).load(spark)
     out = out_dir or workspace(spark, "score_price_requests")
     scored = write_and_reload(score_requests(_requests(spark, tables_dir), model, features), os.path.join(out, "scored"))
     record_outcomes(scored, os.path.join(out, "history"), os.path.join(out, "quarantine"))
@@ -227,8 +248,7 @@ def stream_price_scoring(
     (``availableNow``); running it again with the same ``out_dir`` resumes from
     its checkpoint.  Returns the history.
     """
-    saved = SavedModel(model_dir) if model_dir else train_vehicle_model(spark, tables_dir)[0]
-    model, features = saved.load(spark)
+    model, features = saved_model(spark, tables_dir, model_dir).load(spark)
     out = out_dir or workspace(spark, "stream_price_scoring")
     history, quarantine = os.path.join(out, "history"), os.path.join(out, "quarantine")
 

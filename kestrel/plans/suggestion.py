@@ -8,15 +8,13 @@ vocabulary and no model is held on the driver.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import ngrams, neural
-from kestrel.session import checkpoint_root, read_table, workspace, write_and_reload
-from kestrel.streaming import sinks
+from kestrel.session import is_stored, model_store, read_table, workspace, write_and_reload
 
 SENTENCES = "sentences"
 # Part of the stored network's folder name; raise it when training changes.
@@ -150,23 +148,16 @@ def train_neural_model(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def neural_model_dir(spark: SparkSession, tables_dir: str, settings=None) -> str:
-    """Where the network trained on this corpus with these settings is stored.
-
-    The folder is named by a digest of the corpus files and the settings, so
-    a changed corpus (new files) gets a new model and an unchanged one reuses
-    the stored network.
-    """
+    """Where the network trained on this corpus with these settings is kept (see :func:`model_store`)."""
     settings = settings or neural.FitSettings()
-    files = sorted(read_table(spark, tables_dir, SENTENCES).inputFiles())
-    digest = hashlib.sha256(repr((NETWORK_FORMAT, files, settings)).encode()).hexdigest()[:24]
-    return os.path.join(checkpoint_root(spark), "kestrel", "models", "neural_next_word", digest)
+    return model_store(spark, "neural_next_word", read_table(spark, tables_dir, SENTENCES), NETWORK_FORMAT, settings)
 
 
 def stored_neural_model(spark: SparkSession, tables_dir: str, settings=None):
     """The stored network of this corpus and its vocabulary, trained first if none is stored."""
     folder = neural_model_dir(spark, tables_dir, settings)
     model_path, vocab_path = os.path.join(folder, "model"), os.path.join(folder, "vocabulary")
-    if sinks.read_optional(spark, model_path) is None:
+    if not is_stored(spark, vocab_path) or not is_stored(spark, model_path):
         train_neural_model(spark, tables_dir, folder, settings)
     return neural.load_params(spark, model_path), spark.read.parquet(vocab_path)
 

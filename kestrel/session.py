@@ -8,6 +8,7 @@ tables survive the loss of an executor and can be re-read to cut lineage.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -89,3 +90,26 @@ def ship_code() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(kestrel)
+
+
+def model_store(spark: SparkSession, kind: str, inputs: DataFrame, version: int, settings=None) -> str:
+    """The folder where a model of ``kind`` trained on ``inputs`` is kept.
+
+    Named by a digest of the input files, ``version`` (raised when training
+    changes) and ``settings``: a model is trained once per input and reused
+    by every job that scores with it, and new input files get a new model.
+    """
+    files = sorted(inputs.inputFiles())
+    digest = hashlib.sha256(repr((version, files, settings)).encode()).hexdigest()[:24]
+    return os.path.join(checkpoint_root(spark), "kestrel", "models", kind, digest)
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a complete Parquet table exists at ``path``."""
+    try:
+        spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return False
+        raise
+    return True
