@@ -87,7 +87,7 @@ def schema_frame(spark: SparkSession, features: list[Feature]) -> DataFrame:
 
 
 def save_schema(spark: SparkSession, features: list[Feature], path: str) -> None:
-    schema_frame(spark, features).coalesce(1).write.mode("overwrite").parquet(path)
+    schema_frame(spark, features).coalesce(1).write.parquet(path)
 
 
 def load_schema(spark: SparkSession, path: str) -> list[Feature]:

@@ -95,7 +95,7 @@ def prediction(model: PipelineModel, features: list[Feature]) -> Column:
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    model.write().save(path)
 
 
 def load_model(path: str) -> PipelineModel:

@@ -101,7 +101,7 @@ def evaluate_fill_mask_model(spark: SparkSession, tables_dir: str, out_dir: str
     prompts = _prompts(spark, tables_dir)
     ranked = write_and_reload(_ranked(spark, tables_dir), os.path.join(out, "ranked_predictions"))
     first = fillmask.first_mask_predictions(prompts, ranked)
-    fillmask.probe_report(first).write.mode("overwrite").parquet(os.path.join(out, "probe_report"))
+    fillmask.probe_report(first).write.parquet(os.path.join(out, "probe_report"))
     matches = write_and_reload(fillmask.label_match(prompts, first), os.path.join(out, "label_matches"))
     hit = fillmask.keyword_hit_rate(first).select(F.lit("keyword_hit_rate").alias("metric"), F.col("hit_rate").alias("value"))
     bias = fillmask.bias_flag(first).select(F.lit("bias_found"), F.col("bias_found").cast("double"))

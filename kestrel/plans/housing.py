@@ -18,7 +18,7 @@ from kestrel.operators import features as feat
 from kestrel.operators import regression as reg
 from kestrel.operators import requests as req
 from kestrel.plans.pricing import SavedModel
-from kestrel.session import is_stored, model_store, read_table
+from kestrel.session import latest_model_run, model_store, new_model_run, read_table, register_model_run
 
 HOMES = "homes"
 KEY = "home_id"
@@ -64,20 +64,23 @@ def _fit(spark, tables_dir):
 MODEL_FORMAT = 1
 
 
-def stored_model_dir(spark: SparkSession, tables_dir: str) -> str:
-    """Where the home model trained on this table is kept."""
+def model_store_of(spark: SparkSession, tables_dir: str) -> str:
+    """The model store of this homes table (see :func:`kestrel.session.model_store`)."""
     return model_store(spark, "home_price", read_table(spark, tables_dir, HOMES), MODEL_FORMAT)
 
 
 def train_home_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> tuple[SavedModel, DataFrame]:
     """Fit on the training rows, save model and feature list; returns them and the coefficients.
 
-    Saved in ``out_dir``, by default the model store of the homes table.
+    Saved in ``out_dir`` (a new folder), by default a new run of the homes table's model store.
     """
-    saved = SavedModel(out_dir or stored_model_dir(spark, tables_dir))
+    store = None if out_dir else model_store_of(spark, tables_dir)
+    saved = SavedModel(out_dir or new_model_run(store))
     model, features, _ = _fit(spark, tables_dir)
     reg.save_model(model, saved.model_path)
     feat.save_schema(spark, features, saved.features_path)
+    if store:
+        register_model_run(spark, store, saved.path)
     return saved, reg.coefficient_table(spark, model, features)
 
 
@@ -121,9 +124,6 @@ def score_home_requests(spark: SparkSession, requests: DataFrame, model_dir: str
 
 
 def saved_home_model_dir(spark: SparkSession, tables_dir: str) -> str:
-    """The stored home model of this table (trained if none is stored); returns its folder."""
-    saved = SavedModel(stored_model_dir(spark, tables_dir))
-    # The feature list is written after the model, so its presence means both are complete.
-    if not is_stored(spark, saved.features_path):
-        train_home_model(spark, tables_dir, saved.path)
-    return saved.path
+    """The newest stored home model of this table (trained if none); returns its folder."""
+    latest = latest_model_run(spark, model_store_of(spark, tables_dir))
+    return latest or train_home_model(spark, tables_dir)[0].path

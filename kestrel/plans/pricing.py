@@ -26,7 +26,15 @@ from kestrel.operators import features as feat
 from kestrel.operators import regression as reg
 from kestrel.operators import requests as req
 from kestrel.operators.ranking import global_index
-from kestrel.session import is_stored, model_store, read_table, workspace, write_and_reload
+from kestrel.session import (
+    latest_model_run,
+    model_store,
+    new_model_run,
+    read_table,
+    register_model_run,
+    workspace,
+    write_and_reload,
+)
 from kestrel.sources.csv import read_csv_inferred
 from kestrel.sources.streams import table_stream
 from kestrel.streaming import sinks
@@ -114,31 +122,31 @@ def _fit(spark, tables_dir):
 MODEL_FORMAT = 1
 
 
-def stored_model_dir(spark: SparkSession, tables_dir: str) -> str:
-    """Where the vehicle model trained on this listing table is kept."""
+def model_store_of(spark: SparkSession, tables_dir: str) -> str:
+    """The model store of this listing table (see :func:`kestrel.session.model_store`)."""
     return model_store(spark, "vehicle_price", read_table(spark, tables_dir, CARS), MODEL_FORMAT)
 
 
 def saved_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> SavedModel:
-    """The model saved in ``model_dir``, else the stored model of the listings (trained if none is stored)."""
+    """The model saved in ``model_dir``, else the newest stored model of the listings (trained if none)."""
     if model_dir:
         return SavedModel(model_dir)
-    saved = SavedModel(stored_model_dir(spark, tables_dir))
-    # The feature list is written after the model, so its presence means both are complete.
-    if not is_stored(spark, saved.features_path):
-        train_vehicle_model(spark, tables_dir, saved.path)
-    return saved
+    latest = latest_model_run(spark, model_store_of(spark, tables_dir))
+    return SavedModel(latest) if latest else train_vehicle_model(spark, tables_dir)[0]
 
 
 def train_vehicle_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> tuple[SavedModel, DataFrame]:
     """Fit on the training rows and save model and feature list; returns them and the coefficients.
 
-    Saved in ``out_dir``, by default the model store of the listing table.
+    Saved in ``out_dir`` (a new folder), by default a new run of the listing table's model store.
     """
-    saved = SavedModel(out_dir or stored_model_dir(spark, tables_dir))
+    store = None if out_dir else model_store_of(spark, tables_dir)
+    saved = SavedModel(out_dir or new_model_run(store))
     model, features, _ = _fit(spark, tables_dir)
     reg.save_model(model, saved.model_path)
     feat.save_schema(spark, features, saved.features_path)
+    if store:
+        register_model_run(spark, store, saved.path)
     return saved, reg.coefficient_table(spark, model, features)
 
 

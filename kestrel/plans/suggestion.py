@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import ngrams, neural
-from kestrel.session import is_stored, model_store, read_table, workspace, write_and_reload
+from kestrel.session import (
+    latest_model_run,
+    model_store,
+    new_model_run,
+    read_table,
+    register_model_run,
+    workspace,
+    write_and_reload,
+)
 
 SENTENCES = "sentences"
 # Part of the stored network's folder name; raise it when training changes.
@@ -132,34 +140,37 @@ def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_neural_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None, settings=None):
     """Fit the next-word network on the corpus and store it with its vocabulary.
 
-    Stored under ``out_dir``, by default the model store of this corpus (see
-    :func:`neural_model_dir`).  Returns the weights, the stored vocabulary and
+    Stored under ``out_dir`` (a new folder), by default a new run of this
+    corpus's model store (see :func:`neural_model_dir`).  Returns the weights, the stored vocabulary and
     the training history.
     """
     settings = settings or neural.FitSettings()
-    out = out_dir or neural_model_dir(spark, tables_dir, settings)
+    store = None if out_dir else neural_model_dir(spark, tables_dir, settings)
+    out = out_dir or new_model_run(store)
     tokens = ngrams.corpus_tokens(_corpus(spark, tables_dir))
     vocab = write_and_reload(ngrams.vocabulary_index(tokens), os.path.join(out, "vocabulary"))
     sequences = ngrams.training_sequences(ngrams.token_ids(tokens, vocab))
     size = vocab.agg(F.max("word_id")).first()[0]
     params, history = neural.fit_next_word(sequences, (size or 0) + 1, out, settings)
     neural.save_params(spark, params, os.path.join(out, "model"))
+    if store:
+        register_model_run(spark, store, out)
     return params, vocab, neural.history_frame(spark, history)
 
 
 def neural_model_dir(spark: SparkSession, tables_dir: str, settings=None) -> str:
-    """Where the network trained on this corpus with these settings is kept (see :func:`model_store`)."""
+    """The model store of networks trained on this corpus with these settings (see :func:`model_store`)."""
     settings = settings or neural.FitSettings()
     return model_store(spark, "neural_next_word", read_table(spark, tables_dir, SENTENCES), NETWORK_FORMAT, settings)
 
 
 def stored_neural_model(spark: SparkSession, tables_dir: str, settings=None):
-    """The stored network of this corpus and its vocabulary, trained first if none is stored."""
-    folder = neural_model_dir(spark, tables_dir, settings)
-    model_path, vocab_path = os.path.join(folder, "model"), os.path.join(folder, "vocabulary")
-    if not is_stored(spark, vocab_path) or not is_stored(spark, model_path):
-        train_neural_model(spark, tables_dir, folder, settings)
-    return neural.load_params(spark, model_path), spark.read.parquet(vocab_path)
+    """The newest stored network of this corpus and its vocabulary, trained first if none is stored."""
+    latest = latest_model_run(spark, neural_model_dir(spark, tables_dir, settings))
+    if latest is None:
+        params, vocab, _ = train_neural_model(spark, tables_dir, settings=settings)
+        return params, vocab
+    return neural.load_params(spark, os.path.join(latest, "model")), spark.read.parquet(os.path.join(latest, "vocabulary"))
 
 
 def neural_next_word_fit(spark: SparkSession, tables_dir: str) -> DataFrame:

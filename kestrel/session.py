@@ -11,9 +11,11 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -54,8 +56,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def write_and_reload(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet to ``path`` and return the written table.
+def write_and_reload(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` (which must not exist yet) and return the written table.
 
     Re-reading the written table cuts lineage: later stages start from the
     stored files instead of recomputing the plan, and a lost executor only
@@ -93,11 +95,14 @@ def ship_code() -> None:
 
 
 def model_store(spark: SparkSession, kind: str, inputs: DataFrame, version: int, settings=None) -> str:
-    """The folder where a model of ``kind`` trained on ``inputs`` is kept.
+    """The folder where models of ``kind`` trained on ``inputs`` are kept.
 
     Named by a digest of the input files, ``version`` (raised when training
     changes) and ``settings``: a model is trained once per input and reused
-    by every job that scores with it, and new input files get a new model.
+    by every job that scores with it, and new input files get a new store.
+    Each training run writes a fresh folder (:func:`new_model_run`) and is
+    registered only once complete (:func:`register_model_run`); nothing in
+    the store is ever replaced.
     """
     files = sorted(inputs.inputFiles())
     digest = hashlib.sha256(repr((version, files, settings)).encode()).hexdigest()[:24]
@@ -113,3 +118,21 @@ def is_stored(spark: SparkSession, path: str) -> bool:
             return False
         raise
     return True
+
+
+def new_model_run(store: str) -> str:
+    """A fresh folder for one training run in ``store``; names sort by start time."""
+    return os.path.join(store, "runs", f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def register_model_run(spark: SparkSession, store: str, run: str) -> None:
+    """Record a completed training run of ``store`` (an append to its run list)."""
+    spark.createDataFrame([(run,)], "run string").write.mode("append").parquet(os.path.join(store, "registry"))
+
+
+def latest_model_run(spark: SparkSession, store: str) -> str | None:
+    """The newest completed training run of ``store``, or None when there is none."""
+    path = os.path.join(store, "registry")
+    if not is_stored(spark, path):
+        return None
+    return spark.read.parquet(path).agg(F.max("run")).first()[0]

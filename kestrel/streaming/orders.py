@@ -4,7 +4,7 @@ Each arriving file of order lines is cleaned exactly as in batch.  The
 cleaned rows go to Spark's Parquet file sink (exactly once per committed
 batch).  Monthly totals are a streaming aggregate without a watermark, so
 late lines update old months; the state holds one row per month, and the
-whole small result table is rewritten after every batch.
+whole small result is stored as a new snapshot after every batch.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def stream_monthly_sales(
     path = os.path.join(out, "monthly_sales")
 
     def publish(totals: DataFrame, batch_id: int) -> None:
-        sinks.overwrite(totals.coalesce(1), path)
+        sinks.write_version(totals.coalesce(1), path, batch_id)
 
     sinks.for_each_batch(sales.monthly_sales(cleaned), publish, os.path.join(out, "checkpoint"), "complete")
-    return spark.read.parquet(path)
+    return sinks.read_latest(spark, path)
