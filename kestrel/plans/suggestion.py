@@ -46,6 +46,11 @@ def vocabulary_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ngrams.vocabulary_index(ngrams.corpus_tokens(_corpus(spark, tables_dir)))
 
 
+def ngram_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every word the n-gram model can hold: corpus tokens plus the sentence boundary markers."""
+    return ngrams.ngram_vocabulary(ngrams.corpus_tokens(_corpus(spark, tables_dir)))
+
+
 def ngram_counts(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Build and store the bigram and trigram counts; returns the stored table."""
     path = out_path or os.path.join(workspace(spark, "ngram_counts"), "counts")

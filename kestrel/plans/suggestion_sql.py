@@ -117,3 +117,8 @@ t AS (SELECT row_number() OVER (ORDER BY sentence_id, pos) - 1 AS g, word_id AS
 w AS (SELECT g, id, list(id) OVER (ORDER BY g ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS ctx FROM t)
 SELECT g - 5 AS seq_no, CAST(ctx AS INTEGER[]) AS context_ids, CAST(id AS INTEGER) AS next_id FROM w WHERE g >= 5
 """
+
+NGRAM_VOCABULARY_SQL = f"""
+SELECT DISTINCT token AS word FROM ({CORPUS_TOKENS_SQL})
+UNION SELECT '<s>' UNION SELECT '</s>'
+"""

@@ -113,3 +113,10 @@ def test_text_files_one_row_per_file(spark, tmp_path):
         (tmp_path / name).write_text(body)
     rows = sorted((r.doc_id, r.path.rsplit("/", 1)[-1], r.text) for r in text_files(spark, str(tmp_path)).collect())
     assert rows == [(0, "a.txt", "first file\n"), (1, "b.txt", "second\nfile")]
+
+
+def test_ngram_vocabulary_matches_sql(spark, sf001):
+    from compare import assert_same_rows, duck
+    from kestrel.plans import suggestion, suggestion_sql
+
+    assert_same_rows(suggestion.ngram_vocabulary(spark, sf001), duck(suggestion_sql.NGRAM_VOCABULARY_SQL, sf001))
