@@ -137,7 +137,7 @@ def suggest_next_words(inputs: DataFrame, followers: DataFrame, text_col: str =
     return joined.withColumn("words", F.coalesce("_w3", "_w2", fallback)).drop("_ctx3", "_ctx2", "_w3", "_w2")
 
 
-def autocorrect_words(words: DataFrame, vocab: DataFrame, word_col: str = "last_word") -> DataFrame:
+def autocorrect_words(words: DataFrame, vocab: DataFrame, word_col: str = "last_word", on_no_match: str = "first") -> DataFrame:
     """Correct each distinct word against the vocabulary.
 
     Known words (exact, case-sensitive) stay, with a null score.  Other words
@@ -147,8 +147,11 @@ def autocorrect_words(words: DataFrame, vocab: DataFrame, word_col: str = "last_
     input's in-vocabulary terms; the best score wins, ties to the lowest
     word_id, and a word with no known term (score 0) becomes word_id 0.
     This is an equi-join on shared terms: no input is compared with the whole
-    vocabulary.
+    vocabulary.  With ``on_no_match='keep'`` a word with no known term is
+    kept as typed instead (still with score 0).
     """
+    if on_no_match not in ("first", "keep"):
+        raise ValueError("on_no_match must be 'first' or 'keep'")
     distinct = words.select(F.col(word_col).alias("w")).where(F.col("w").isNotNull()).distinct()
     known = distinct.join(vocab.select(F.col("word").alias("w")), "w", "left_semi")
     unknown = distinct.join(vocab.select(F.col("word").alias("w")), "w", "left_anti")
@@ -160,10 +163,10 @@ def autocorrect_words(words: DataFrame, vocab: DataFrame, word_col: str = "last_
     norm = F.sqrt(F.sum(F.col("c") * F.col("c")).over(Window.partitionBy("w")))
     scored = in_vocab.withColumn("score", F.col("c") / norm)
     best = top_k_per_group(scored, ["w"], [F.desc("score"), F.asc("word_id")], 1, rank="_r")
-    first_word = vocab.agg(F.min("word")).first()[0]
+    fallback = F.col("w") if on_no_match == "keep" else F.lit(vocab.agg(F.min("word")).first()[0])
     corrected_unknown = unknown.join(best.select("w", F.col("word").alias("corrected"), "score"), "w", "left").select(
         "w",
-        F.coalesce("corrected", F.lit(first_word)).alias("corrected"),
+        F.coalesce("corrected", fallback).alias("corrected"),
         F.coalesce("score", F.lit(0.0)).alias("score"),
     )
     corrected_known = known.select("w", F.col("w").alias("corrected"), F.lit(None).cast("double").alias("score"))
@@ -175,11 +178,11 @@ def dedupe_events(events: DataFrame, key: str = "event_id") -> DataFrame:
     return events.dropDuplicates([key])
 
 
-def autocorrect_last_word(events: DataFrame, vocab: DataFrame) -> DataFrame:
+def autocorrect_last_word(events: DataFrame, vocab: DataFrame, on_no_match: str = "first") -> DataFrame:
     """Per event with visible text: its last piece, the correction and the score."""
     typed = events.where(F.col("text").isNotNull() & ~is_blank(F.col("text")))
     typed = typed.select("event_id", F.element_at(split_words(F.col("text")), -1).alias("last_word"))
-    fixes = autocorrect_words(typed, vocab)
+    fixes = autocorrect_words(typed, vocab, on_no_match=on_no_match)
     return typed.join(fixes, "last_word").select("event_id", "last_word", "corrected", "score")
 
 

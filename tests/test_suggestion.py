@@ -120,3 +120,15 @@ def test_ngram_vocabulary_matches_sql(spark, sf001):
     from kestrel.plans import suggestion, suggestion_sql
 
     assert_same_rows(suggestion.ngram_vocabulary(spark, sf001), duck(suggestion_sql.NGRAM_VOCABULARY_SQL, sf001))
+
+
+def test_autocorrect_can_keep_unmatched_words(spark):
+    from kestrel.operators import ngrams
+
+    vocab = spark.createDataFrame([("a", 0), ("fox", 1), ("hen", 2)], "word string, word_id int")
+    words = spark.createDataFrame([("foxx",), ("Fox,",), ("red-hen",)], "last_word string")
+    first = {r.last_word: (r.corrected, r.score) for r in ngrams.autocorrect_words(words, vocab).collect()}
+    keep = {r.last_word: (r.corrected, r.score) for r in ngrams.autocorrect_words(words, vocab, on_no_match="keep").collect()}
+    assert first["foxx"] == ("a", 0.0) and keep["foxx"] == ("foxx", 0.0)
+    assert first["Fox,"][0] == keep["Fox,"][0] == "fox"
+    assert first["red-hen"][0] == keep["red-hen"][0] == "hen"
