@@ -225,6 +225,29 @@ def training_sequences(ids: DataFrame, width: int = 5, block: int = 1 << 20) ->
     )
 
 
+def sentence_sequences(tokens: DataFrame, vocab: DataFrame, width: int = 5) -> DataFrame:
+    """Windows that stay inside one sentence: ``(sentence_id, start, context_ids, next_id)``.
+
+    Each sentence's ids are gathered in position order (one sentence per
+    group) and every run of ``width`` ids with the id after it is one example;
+    sentences of ``width`` tokens or fewer give none.
+    """
+    ids = tokens.join(vocab.withColumnRenamed("word", "token"), "token").select(
+        "sentence_id", "pos", F.col("word_id").cast("int").alias("id")
+    )
+    per_sentence = ids.groupBy("sentence_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("pos", "id"))), lambda s: s["id"]).alias("ids")
+    )
+    starts = F.sequence(F.lit(0), F.size("ids") - F.lit(width + 1))
+    windows = per_sentence.where(F.size("ids") > width).select("sentence_id", "ids", F.explode(starts).alias("start"))
+    return windows.select(
+        "sentence_id",
+        F.col("start").cast("int").alias("start"),
+        F.slice("ids", F.col("start") + 1, width).alias("context_ids"),
+        F.element_at("ids", F.col("start") + width + 1).alias("next_id"),
+    )
+
+
 def token_ids(tokens: DataFrame, vocab: DataFrame) -> DataFrame:
     """The corpus as one numbered stream ``(g, id)`` in (sentence_id, pos) order."""
     with_ids = tokens.join(vocab.withColumnRenamed("word", "token"), "token").select(

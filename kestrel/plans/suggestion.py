@@ -142,19 +142,28 @@ def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ngrams.training_sequences(ngrams.token_ids(tokens, vocab))
 
 
-def train_neural_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None, settings=None):
+def train_neural_model(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, settings=None, per_sentence: bool = False
+):
     """Fit the next-word network on the corpus and store it with its vocabulary.
 
+    Training windows run over the whole corpus as one token stream, crossing
+    sentence boundaries; with ``per_sentence`` they stay inside sentences.
+
     Stored under ``out_dir`` (a new folder), by default a new run of this
     corpus's model store (see :func:`neural_model_dir`).  Returns the weights, the stored vocabulary and
     the training history.
     """
     settings = settings or neural.FitSettings()
-    store = None if out_dir else neural_model_dir(spark, tables_dir, settings)
-    out = out_dir or new_model_run(store)
+    store = None if out_dir or per_sentence else neural_model_dir(spark, tables_dir, settings)
+    out = out_dir or (new_model_run(store) if store else workspace(spark, "neural_next_word"))
     tokens = ngrams.corpus_tokens(_corpus(spark, tables_dir))
     vocab = write_and_reload(ngrams.vocabulary_index(tokens), os.path.join(out, "vocabulary"))
-    sequences = ngrams.training_sequences(ngrams.token_ids(tokens, vocab))
+    if per_sentence:
+        windows = ngrams.sentence_sequences(tokens, vocab)
+        sequences = windows.select(F.xxhash64("sentence_id", "start").alias("seq_no"), "context_ids", "next_id")
+    else:
+        sequences = ngrams.training_sequences(ngrams.token_ids(tokens, vocab))
     size = vocab.agg(F.max("word_id")).first()[0]
     params, history = neural.fit_next_word(sequences, (size or 0) + 1, out, settings)
     neural.save_params(spark, params, os.path.join(out, "model"))

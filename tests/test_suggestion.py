@@ -132,3 +132,16 @@ def test_autocorrect_can_keep_unmatched_words(spark):
     assert first["foxx"] == ("a", 0.0) and keep["foxx"] == ("foxx", 0.0)
     assert first["Fox,"][0] == keep["Fox,"][0] == "fox"
     assert first["red-hen"][0] == keep["red-hen"][0] == "hen"
+
+
+def test_sentence_windows_stay_inside_sentences(spark):
+    from kestrel.operators import ngrams
+
+    corpus = spark.createDataFrame(
+        [(1, "a b c d e f g"), (2, "a b c"), (3, "g f e d c b"), (4, None)], "sentence_id bigint, text string"
+    )
+    tokens = ngrams.corpus_tokens(corpus)
+    vocab = ngrams.vocabulary_index(tokens)
+    rows = sorted((r.sentence_id, r.start, list(r.context_ids), r.next_id) for r in ngrams.sentence_sequences(tokens, vocab).collect())
+    # Vocabulary ids: a=0 ... g=6.
+    assert rows == [(1, 0, [0, 1, 2, 3, 4], 5), (1, 1, [1, 2, 3, 4, 5], 6), (3, 0, [6, 5, 4, 3, 2], 1)]
