@@ -88,8 +88,11 @@ def train_home_price_model(spark: SparkSession, tables_dir: str, out_dir: str |
     return train_home_model(spark, tables_dir, out_dir)[1]
 
 
-def home_actual_vs_predicted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, features, laid = _fit(spark, tables_dir)
+def home_actual_vs_predicted(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Held-out homes with actual and predicted price under the saved model, and the target range."""
+    model, features = SavedModel(model_dir or saved_home_model_dir(spark, tables_dir)).load(spark)
+    split = reg.split_flags(_complete(spark, tables_dir), KEY)
+    laid = feat.lay_out(split, features, [KEY, TARGET, "is_test"])
     held = laid.where(F.col("is_test")).select(
         KEY, F.col(TARGET).alias("actual"), reg.prediction(model, features).alias("predicted")
     )

@@ -154,8 +154,10 @@ def train_vehicle_price_model(spark: SparkSession, tables_dir: str, out_dir: str
     return train_vehicle_model(spark, tables_dir, out_dir)[1]
 
 
-def vehicle_actual_vs_predicted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, features, laid = _fit(spark, tables_dir)
+def vehicle_actual_vs_predicted(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Held-out listings with actual and predicted price under the saved model, and the target range."""
+    model, features = saved_model(spark, tables_dir, model_dir).load(spark)
+    laid = feat.lay_out(_split(_used(spark, tables_dir)), features, [KEY, TARGET, "is_test"])
     held = laid.where(F.col("is_test")).select(
         KEY, F.col(TARGET).alias("actual"), reg.prediction(model, features).alias("predicted")
     )
@@ -163,7 +165,7 @@ def vehicle_actual_vs_predicted(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def score_used_cars_with_saved_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Score every usable listing with a reloaded model (trained and saved first when no folder is given)."""
+    """Score every usable listing with a reloaded model: the one in ``model_dir``, else the newest stored one."""
     model, features = saved_model(spark, tables_dir, model_dir).load(spark)
     laid = feat.lay_out(_used(spark, tables_dir), features, [KEY])
     predicted = reg.prediction(model, features)

@@ -75,14 +75,22 @@ def test_home_fit_matches_least_squares(spark, sf001):
 
 
 def test_saved_vehicle_model_reproduces_training(spark, sf001):
-    scored = pricing.score_used_cars_with_saved_model(spark, sf001).withColumnRenamed("predicted", "reloaded")
-    held = pricing.vehicle_actual_vs_predicted(spark, sf001)
-    joined = held.join(scored, "car_id").collect()
-    assert len(joined) == held.count() > 0
-    assert all(abs(r.predicted - r.reloaded) < 1e-9 for r in joined)
-    assert all(r.predicted_rounded == round(r.reloaded) for r in joined)
-    actual = [r.actual for r in joined]
-    assert all(r.line_min == min(actual) and r.line_max == max(actual) for r in joined)
+    model_dir = os.path.join(tempfile.mkdtemp(prefix="vehicle-model-"), "model")
+    _, coefs = pricing.train_vehicle_model(spark, sf001, model_dir)
+    # Coefficients come from the in-memory model; scores from the model read back from disk.
+    table = {r.feature: r.coefficient for r in coefs.collect()}
+    encoded = pricing.vehicle_feature_encoding(spark, sf001).collect()
+    expected = {}
+    for r in encoded:
+        expected[r.car_id] = expected.get(r.car_id, table["(intercept)"]) + table[r.feature] * r.value
+    scored = pricing.score_used_cars_with_saved_model(spark, sf001, model_dir=model_dir).collect()
+    assert len(scored) == len(expected)
+    assert all(abs(r.predicted - expected[r.car_id]) <= 1e-9 * max(1.0, abs(r.predicted)) for r in scored)
+    assert all(r.predicted_rounded == round(r.predicted) for r in scored)
+    held = pricing.vehicle_actual_vs_predicted(spark, sf001, model_dir=model_dir).collect()
+    actual = [r.actual for r in held]
+    assert held and all(abs(r.predicted - expected[r.car_id]) <= 1e-9 * max(1.0, abs(r.predicted)) for r in held)
+    assert all(r.line_min == min(actual) and r.line_max == max(actual) for r in held)
 
 
 def test_request_scoring_history_and_quarantine(spark, sf001):
