@@ -94,3 +94,20 @@ def test_pivot_zero_fill_adds_up(spark):
     cells = {(r.category, r.sub_category): r.sales for r in sales.sales_pivot(df).collect()}
     assert len(cells) == 6 and cells[("X", "a ")] == 0.0 and cells[("Y", "b")] == 0.0
     assert cells[("Y", "a")] + cells[("Y", "a ")] + cells[("Y", "b")] == 12.0
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_filters_reach_the_scan(spark, sf0001):
+    plan = _plan(dashboard.monthly_sales(spark, sf0001, categories=["Technology"], segments=["Consumer"]))
+    assert "PushedFilters: [IsNotNull(category), IsNotNull(segment), EqualTo(category,Technology), EqualTo(segment,Consumer)]" in plan
+
+
+def test_narrow_jobs_read_only_their_columns(spark, sf0001):
+    from kestrel.plans import pricing
+
+    plan = _plan(pricing.quarantined_price_requests(spark, sf0001))
+    read = plan[plan.index("ReadSchema: "):].split("\n")[0]
+    assert read == "ReadSchema: struct<request_id:bigint,year:string,present_price:string,kms_driven:string,owner:string>"
