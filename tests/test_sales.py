@@ -111,3 +111,14 @@ def test_narrow_jobs_read_only_their_columns(spark, sf0001):
     plan = _plan(pricing.quarantined_price_requests(spark, sf0001))
     read = plan[plan.index("ReadSchema: "):].split("\n")[0]
     assert read == "ReadSchema: struct<request_id:bigint,year:string,present_price:string,kms_driven:string,owner:string>"
+
+
+def test_command_line_runner_stores_the_result(spark, sf0001, tmp_path):
+    from kestrel.__main__ import JOBS, main
+
+    assert "monthly_sales" in JOBS and "image_classify" not in JOBS
+    out = str(tmp_path / "monthly")
+    main(["monthly_sales", sf0001, out])
+    stored = spark.read.parquet(out)
+    expected = dashboard.monthly_sales(spark, sf0001)
+    assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
