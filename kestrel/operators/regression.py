@@ -1,11 +1,12 @@
 """Least-squares price models: a repeatable split, the fit, and scoring.
 
-Split: each row's key is hashed with a seed; the rows with the smallest
-hashes, ``ceil(fraction * n)`` of them, are held out.  The exact cut is found
-without sorting the table: hashes are bucketed by their top 16 bits, bucket
-sizes (at most 65,536 rows) give the bucket holding the cut, and only that
-bucket's rows are ranked.  Membership therefore depends on the keys and the
-seed only, not on partitioning or row order.
+Split: each row's key is hashed as ``md5('<seed>:<key>')``; the rows with
+the smallest hashes (ties by key), ``ceil(fraction * n)`` of them, are held
+out.  The exact cut is found without sorting the table: hashes are bucketed
+by their first four hex digits, bucket sizes (at most 65,536 rows) give the
+bucket holding the cut, and only that bucket's rows are ranked.  Membership
+therefore depends on the keys and the seed only, not on partitioning or row
+order, and any SQL engine with md5 can state it.
 
 Fit: MLlib's ``LinearRegression`` with the normal-equation solver and no
 regularisation.  Executors aggregate the small Gram matrix and the driver
@@ -29,17 +30,18 @@ from pyspark.sql import functions as F
 from kestrel.operators.features import Feature, slot
 
 INTERCEPT = "(intercept)"
-_BUCKET_SHIFT = 48
 
 
 def _key_hash(key: str, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed).cast("bigint"), F.col(key))
+    return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
 
 
 def split_flags(df: DataFrame, key: str, test_fraction: float = 0.2, seed: int = 42, flag: str = "is_test") -> DataFrame:
     """Add a boolean ``flag``: true for the held-out ``ceil(test_fraction * n)`` rows."""
     frac = Decimal(str(test_fraction))
-    tagged = df.withColumn("_h", _key_hash(key, seed)).withColumn("_b", F.shiftright("_h", _BUCKET_SHIFT))
+    tagged = df.withColumn("_h", _key_hash(key, seed)).withColumn(
+        "_b", F.conv(F.substring("_h", 1, 4), 16, 10).cast("int")
+    )
     sizes = tagged.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     # The window runs over bucket sizes: at most 2^16 rows, so one task is enough.

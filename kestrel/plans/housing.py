@@ -61,7 +61,7 @@ def _fit(spark, tables_dir):
 
 
 # Part of the stored model's folder name; raise it when training changes.
-MODEL_FORMAT = 1
+MODEL_FORMAT = 2
 
 
 def model_store_of(spark: SparkSession, tables_dir: str) -> str:

@@ -11,3 +11,11 @@ HOME_COMPLETE_NUMERIC_ROWS_SQL = (
     + " AND ".join(f"{c} IS NOT NULL" for c in _NUMERIC)
     + " AND NOT isnan(lot_frontage) AND NOT isnan(sale_price)"
 )
+
+HOME_TRAIN_TEST_SPLIT_SQL = f"""
+WITH complete AS ({HOME_COMPLETE_NUMERIC_ROWS_SQL})
+SELECT home_id,
+       row_number() OVER (ORDER BY md5('42:' || CAST(home_id AS VARCHAR)), home_id)
+         <= ceil(count(*) OVER () * 0.2) AS is_test
+FROM complete
+"""

@@ -94,3 +94,11 @@ f AS (
 )
 SELECT request_id, len(failed) = 0 AS valid, failed FROM f
 """
+
+VEHICLE_TRAIN_TEST_SPLIT_SQL = f"""
+WITH used AS ({USED_CARS_SQL})
+SELECT car_id,
+       row_number() OVER (ORDER BY md5('42:' || CAST(car_id AS VARCHAR)), car_id)
+         <= ceil(count(*) OVER () * 0.2) AS is_test
+FROM used
+"""

@@ -21,6 +21,8 @@ from kestrel.plans import housing, housing_sql, pricing, pricing_sql
         (pricing.quarantined_price_requests, pricing_sql.QUARANTINED_PRICE_REQUESTS_SQL),
         (pricing.validate_price_requests, pricing_sql.VALIDATE_PRICE_REQUESTS_SQL),
         (housing.home_complete_numeric_rows, housing_sql.HOME_COMPLETE_NUMERIC_ROWS_SQL),
+        (pricing.vehicle_train_test_split, pricing_sql.VEHICLE_TRAIN_TEST_SPLIT_SQL),
+        (housing.home_train_test_split, housing_sql.HOME_TRAIN_TEST_SPLIT_SQL),
     ],
 )
 def test_jobs_match_reference_sql(spark, sf001, job, sql):
