@@ -1,6 +1,8 @@
 """Property tests: laws that hold for any input, checked on generated rows."""
 
 import math
+import re
+import unicodedata
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -53,3 +55,42 @@ def test_pivot_cells_add_up_to_the_total(spark, rows):
     assert sum(r.sales for r in pivot) == float(sum(v for _, _, v in rows))
     for cat in cats:
         assert sum(r.sales for r in pivot if r.category == cat) == float(sum(v for c, _, v in rows if c == cat))
+
+
+digits = st.text(alphabet="0123456789", min_size=1, max_size=6)
+numbers = st.builds(
+    lambda ws1, sign, whole, frac, exp, ws2: f"{ws1}{sign}{whole}{frac}{exp}{ws2}",
+    st.sampled_from(["", " ", "\t", " "]),
+    st.sampled_from(["", "+", "-"]),
+    digits,
+    st.one_of(st.just(""), digits.map(lambda d: "." + d), st.just(".")),
+    st.one_of(st.just(""), st.builds(lambda e, s, d: f"{e}{s}{d}", st.sampled_from("eE"), st.sampled_from(["", "+", "-"]), st.text(alphabet="0123", min_size=1, max_size=2))),
+    st.sampled_from(["", " ", "\n"]),
+)
+near_misses = st.sampled_from(["", " ", "NaN", "Infinity", "-inf", "12,5", "1_000", "1e", ".", "-", "0x1F", "1 2", "١٢", "۳.۵"])
+
+
+def _python_rule(text):
+    """The number rule written directly in Python: any script's decimal digits, trimmed, finite."""
+    if text is None:
+        return None
+    ascii_text = "".join(str(unicodedata.decimal(c)) if unicodedata.decimal(c, None) is not None else c for c in text)
+    body = ascii_text.strip()
+    if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", body):
+        return None
+    value = float(body)
+    return value if math.isfinite(value) else None
+
+
+@SETTINGS
+@given(texts=st.lists(st.one_of(numbers, near_misses, st.none()), min_size=1, max_size=25))
+def test_number_parsing_matches_the_rule(spark, texts):
+    from kestrel.functions.numbers import parse_number
+
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = {r.i: r.v for r in df.select("i", parse_number(F.col("t")).alias("v")).collect()}
+    for i, t in enumerate(texts):
+        want = _python_rule(t)
+        assert (got[i] is None) == (want is None), (t, got[i], want)
+        if want is not None:
+            assert math.isclose(got[i], want, rel_tol=1e-15), (t, got[i], want)
