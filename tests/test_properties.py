@@ -1,5 +1,6 @@
 """Property tests: laws that hold for any input, checked on generated rows."""
 
+import datetime as dt
 import math
 import re
 import unicodedata
@@ -94,3 +95,31 @@ def test_number_parsing_matches_the_rule(spark, texts):
         assert (got[i] is None) == (want is None), (t, got[i], want)
         if want is not None:
             assert math.isclose(got[i], want, rel_tol=1e-15), (t, got[i], want)
+
+
+dates = st.one_of(
+    st.builds(lambda m, d, y: f"{m}/{d}/{y}", st.integers(0, 13), st.integers(0, 32), st.integers(1999, 2024)),
+    st.builds(lambda m, d, y: f"{m:02d}/{d:02d}/{y}", st.integers(1, 12), st.integers(1, 31), st.integers(1999, 2024)),
+    st.sampled_from(["", "N/A", "2022-05-13", "2/30/2021", "2/29/2020", "2/29/2021", "1/5/20", " 1/5/2020", "1/5/2020 "]),
+)
+
+
+def _python_date(text):
+    """Midnight of a real M/D/YYYY calendar day, else None."""
+    if text is None or not re.fullmatch(r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", text):
+        return None
+    m, d, y = (int(p) for p in text.split("/"))
+    try:
+        return dt.datetime(y, m, d)
+    except ValueError:
+        return None
+
+
+@SETTINGS
+@given(texts=st.lists(st.one_of(dates, st.none()), min_size=1, max_size=25))
+def test_order_dates_parse_as_calendar_days(spark, texts):
+    from kestrel.functions.dates import parse_mdy_midnight
+
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = {r.i: r.v for r in df.select("i", parse_mdy_midnight(F.col("t")).alias("v")).collect()}
+    assert got == {i: _python_date(t) for i, t in enumerate(texts)}
