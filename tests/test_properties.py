@@ -123,3 +123,18 @@ def test_order_dates_parse_as_calendar_days(spark, texts):
     df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
     got = {r.i: r.v for r in df.select("i", parse_mdy_midnight(F.col("t")).alias("v")).collect()}
     assert got == {i: _python_date(t) for i, t in enumerate(texts)}
+
+
+texts = st.text(alphabet=st.sampled_from(list("aZé_9²٣ß' -,.!\t\n  ́Ωж中") + ["\x1c"]), max_size=30)
+
+
+@SETTINGS
+@given(samples=st.lists(st.one_of(texts, st.none()), min_size=1, max_size=20))
+def test_tokens_follow_unicode_word_rules(spark, samples):
+    from kestrel.functions.text import tokenize
+
+    df = spark.createDataFrame(list(enumerate(samples)), "i int, t string")
+    got = {r.i: r.tok for r in df.select("i", tokenize(F.col("t")).alias("tok")).collect()}
+    for i, t in enumerate(samples):
+        want = None if t is None else re.sub(r"[^\w\s]", "", t.lower()).split()
+        assert got[i] == want, (t, got[i], want)
