@@ -5,6 +5,7 @@ import math
 import re
 import unicodedata
 
+import numpy as np
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -138,3 +139,22 @@ def test_tokens_follow_unicode_word_rules(spark, samples):
     for i, t in enumerate(samples):
         want = None if t is None else re.sub(r"[^\w\s]", "", t.lower()).split()
         assert got[i] == want, (t, got[i], want)
+
+
+logit_rows = st.lists(
+    st.lists(st.floats(min_value=-1e3, max_value=1e3, allow_nan=False, width=32), min_size=1, max_size=40),
+    min_size=1, max_size=8,
+)
+
+
+@SETTINGS
+@given(rows=logit_rows)
+def test_softmax_is_stable_and_sums_to_one(spark, rows):
+    from kestrel.operators import fillmask
+
+    df = spark.createDataFrame([(i, 1, r) for i, r in enumerate(rows)], "prompt_id long, mask_no int, logits array<float>")
+    got = {r.prompt_id: r.p for r in fillmask.with_softmax(df).collect()}
+    for i, r in enumerate(rows):
+        x = np.asarray(r, dtype=np.float64)
+        want = np.exp(x - x.max()) / np.exp(x - x.max()).sum()
+        assert np.allclose(got[i], want, rtol=1e-9, atol=1e-12) and abs(sum(got[i]) - 1.0) < 1e-9
