@@ -158,3 +158,14 @@ def test_softmax_is_stable_and_sums_to_one(spark, rows):
         x = np.asarray(r, dtype=np.float64)
         want = np.exp(x - x.max()) / np.exp(x - x.max()).sum()
         assert np.allclose(got[i], want, rtol=1e-9, atol=1e-12) and abs(sum(got[i]) - 1.0) < 1e-9
+
+
+@SETTINGS
+@given(keys=st.lists(st.integers(-50, 50), min_size=1, max_size=200), parts=st.integers(1, 6))
+def test_global_index_is_dense_and_ordered(spark, keys, parts):
+    from kestrel.operators.ranking import global_index
+
+    df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(parts)
+    rows = sorted((r["index"], r["k"]) for r in global_index(df, ["k"]).collect())
+    assert [i for i, _ in rows] == list(range(len(keys)))
+    assert [k for _, k in rows] == sorted(keys)
