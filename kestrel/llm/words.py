@@ -20,6 +20,8 @@ PIECE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# Everything in ASCII but letters and digits: with these gaps, words have no punctuation.
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15
@@ -59,7 +61,7 @@ def buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def pieces(batch: pa.RecordBatch, text: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def pieces(batch: pa.RecordBatch, text: str | int = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of ``batch`` with about :data:`PIECE_BYTES` of text each, with their bytes and offsets.
 
     A longer text makes a slice of its own.
@@ -73,20 +75,23 @@ def pieces(batch: pa.RecordBatch, text: str = "text") -> Iterator[tuple[pa.Recor
         start = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word in order, and the offsets of the rows' words in that list."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word in order, and the offsets of the rows' words in that list.
+
+    ``gap`` says for each byte value whether it separates words.
+    """
     parts, at = [], 0
     counts = np.zeros(len(offsets) - 1, np.int64)
     while at < len(data):
         end = min(at + PIECE_BYTES * 3 // 2, len(data))
         if end < len(data):
-            gaps = np.flatnonzero(_SPACE[data[at:end]])
+            gaps = np.flatnonzero(gap[data[at:end]])
             # A single word longer than a part is hashed whole.
             while not len(gaps) and end < len(data):
                 end = min(2 * end - at, len(data))
-                gaps = np.flatnonzero(_SPACE[data[at:end]])
+                gaps = np.flatnonzero(gap[data[at:end]])
             end = at + int(gaps[-1]) + 1 if len(gaps) and end < len(data) else end
-        starts, hashes = _hash_part(data[at:end], offsets[(offsets > at) & (offsets < end)] - at)
+        starts, hashes = _hash_part(data[at:end], offsets[(offsets > at) & (offsets < end)] - at, gap)
         rows = np.searchsorted(offsets, starts + at, side="right") - 1
         counts += np.bincount(rows, minlength=len(counts))
         parts.append(hashes)
@@ -94,10 +99,10 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate(parts) if parts else np.zeros(0, np.uint64), np.concatenate([[0], np.cumsum(counts)])
 
 
-def _hash_part(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_part(data: np.ndarray, breaks: np.ndarray, gap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of each word of ``data``; words also end at ``breaks``."""
     values, up, down = _tables(len(data) + 1)
-    word = ~_SPACE[data]
+    word = ~gap[data]
     first, last = word.copy(), word.copy()
     first[1:] &= ~word[:-1]
     last[:-1] &= ~word[1:]
