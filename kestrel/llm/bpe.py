@@ -49,11 +49,13 @@ class PerfectHash:
         self.shifts = [0] * self.buckets
         self.keys: list[bytes | None] = [None] * n
         self.values = [0] * n
-        # Full buckets first, while most slots are free.
+        # Full buckets first, while most slots are free.  Single keys take the free slots in the end.
         for bucket in sorted(range(self.buckets), key=lambda b: -len(members[b])):
             group = members[bucket]
+            if len(group) == 1:
+                break
             shift = 0
-            while group:
+            while True:
                 slots = {slot(h, shift, n) for _, h in group}
                 if len(slots) == len(group) and all(self.keys[s] is None for s in slots):
                     break
@@ -62,6 +64,12 @@ class PerfectHash:
             for key, h in group:
                 at = slot(h, shift, n)
                 self.keys[at], self.values[at] = key, values[key]
+        free = (at for at, key in enumerate(self.keys) if key is None)
+        for bucket, group in enumerate(members):
+            if len(group) == 1:
+                at = next(free)
+                self.shifts[bucket] = -1 - at
+                self.keys[at], self.values[at] = group[0][0], values[group[0][0]]
 
     def find(self, key: bytes) -> int | None:
         if not self.size:
@@ -77,8 +85,10 @@ def hash_bytes(key: bytes) -> int:
 
 
 def slot(h: int, shift: int, n: int) -> int:
-    """Slot of a key with hash ``h`` under the displacement ``shift`` of its bucket."""
-    return ((h >> 20) + shift * ((h & 0xFFFFF) * 2 + 1) + (shift * shift >> 3)) % n
+    """Slot of a key with hash ``h``: a negative ``shift`` names it, another one scrambles the hash."""
+    if shift < 0:
+        return -1 - shift
+    return (((h ^ (shift * 0x9E3779B97F4A7C15)) * 0xD6E8FEB86659FD93 & 0xFFFFFFFFFFFFFFFF) >> 20) % n
 
 
 class BytePairEncoder:

@@ -132,7 +132,7 @@ class ItemIndex:
         # Passage p covers the words from p * longest on, twice as many as the longest item has.
         passage = place // self.longest
         row, passage, hit = np.tile(row, 2), np.concatenate([passage, passage - 1]), np.tile(hit, 2)
-        chosen = np.unique(np.stack([row, passage, hit], 1)[passage >= -1], axis=0)
+        chosen = np.unique(np.stack([row, passage, hit], 1)[passage >= 0], axis=0)
         if not len(chosen):
             return out
         starts = np.flatnonzero(np.r_[True, (np.diff(chosen[:, :2], axis=0) != 0).any(1)])

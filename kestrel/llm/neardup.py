@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from kestrel.llm import words
+from kestrel.llm.columns import filtered
 from kestrel.llm.components import components
 from kestrel.session import ship_code, workspace, write_and_reload
 
@@ -175,7 +176,11 @@ def memberships(docs: DataFrame, key: str = "doc_id", percent: int = PERCENT) ->
 
 def deduplicate(docs: DataFrame, key: str = "doc_id", percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document of each group, that of smallest ``key``; documents without words all stay."""
-    rows, classes = cluster(docs, key, percent)
-    chosen = classes.groupBy("component").agg(F.min("first").alias("first")).select(F.col("first.row").alias("_row"))
-    alone = rows.where("_node is null").select("_row")
-    return rows.join(chosen.union(alone), "_row", "left_semi").select(docs.columns)
+
+    def choose(docs: DataFrame) -> DataFrame:
+        rows, classes = cluster(docs, key, percent)
+        chosen = classes.groupBy("component").agg(F.min("first").alias("first")).select(F.col("first.row").alias("_row"))
+        alone = rows.where("_node is null").select("_row")
+        return rows.join(chosen.union(alone), "_row", "left_semi")
+
+    return filtered(docs, [key, "text"], choose)
