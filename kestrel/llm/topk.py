@@ -113,7 +113,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id
                 score = (q[at : at + 256] @ x.T).astype(np.int64)
                 # Score and place in one number: among equal scores the smaller key is larger.
                 rank = score * len(ids) + np.arange(len(ids))[::-1]
-                rank[own[:, None] == ids] = np.iinfo(np.int64).min
+                rank[own[:, None] == ids] = np.iinfo(np.int64).min + 1  # can still be negated
                 top = np.argpartition(-rank, min(k, len(ids)) - 1, 1)[:, :k] if len(ids) > k else np.tile(np.arange(len(ids)), (len(own), 1))
                 row = np.repeat(np.arange(len(own)), top.shape[1])
                 top = top.ravel()
