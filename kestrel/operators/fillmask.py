@@ -42,11 +42,13 @@ def with_softmax(logits: DataFrame, logits_col: str = "logits", out: str = "p")
     """
     def step(acc, x):
         m = F.greatest(acc["m"], _double(x))
-        return F.struct(m.alias("m"), (acc["s"] * F.exp(acc["m"] - m) + F.exp(_double(x) - m)).alias("s"))
+        total = acc["s"] * F.exp(acc["m"] - m) + F.exp(_double(x) - m)
+        # Before the first finite logit there is nothing to sum: -inf stands for probability 0.
+        return F.struct(m.alias("m"), F.when(m == float("-inf"), 0.0).otherwise(total).alias("s"))
 
     start = F.struct(F.lit(float("-inf")).alias("m"), F.lit(0.0).alias("s"))
     staged = logits.withColumn("_lse", F.aggregate(F.col(logits_col), start, step))
-    probs = F.transform(F.col(logits_col), lambda x: F.exp(_double(x) - F.col("_lse.m")) / F.col("_lse.s"))
+    probs = F.transform(F.col(logits_col), lambda x: F.try_divide(F.exp(_double(x) - F.col("_lse.m")), F.col("_lse.s")))
     return staged.withColumn(out, probs).drop("_lse")
 
 

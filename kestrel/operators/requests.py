@@ -24,8 +24,8 @@ VEHICLE_CHOICES = {
 }
 YEAR_RANGE = (1990, 2025)
 OWNER_RANGE = (0, 3)
-# A form number: optional '-', digits and/or a fraction, optional exponent; nothing else.
-FORM_NUMBER = r"^-?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A form number: optional '-', digits, optional fraction and exponent; nothing else.
+FORM_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def dedupe(requests: DataFrame, key: str = "request_id") -> DataFrame:

@@ -180,10 +180,11 @@ def score_requests(requests: DataFrame, model: PipelineModel, features: list[fea
     """Parsed fields, the rounded prediction (null on a parse error) and the error."""
     parsed = req.parse_fields(requests.select(REQUEST_KEY, *NUMERIC, *CATEGORICAL), NUMERIC)
     laid = feat.lay_out(parsed, features, [*parsed.columns])
-    price = reg.half_even(reg.prediction(model, features)).cast("bigint")
-    return laid.select(
-        REQUEST_KEY, *NUMERIC, *CATEGORICAL,
-        F.when(F.col("error").isNull(), price).alias("predicted_price"), "error",
+    price = reg.half_even(reg.prediction(model, features)).try_cast("bigint")
+    priced = laid.withColumn("predicted_price", F.when(F.col("error").isNull(), price))
+    no_price = F.when(F.col("predicted_price").isNull(), F.lit("prediction out of range"))
+    return priced.select(
+        REQUEST_KEY, *NUMERIC, *CATEGORICAL, "predicted_price", F.coalesce("error", no_price).alias("error")
     )
 
 
@@ -268,4 +269,7 @@ def stream_price_scoring(
 
     stream = table_stream(spark, tables_dir, REQUESTS, files_per_batch)
     sinks.for_each_batch(stream, score_batch, os.path.join(out, "checkpoint"))
-    return sinks.read_keyed(spark, history).select(*HISTORY_COLUMNS)
+    stored = sinks.read_keyed(spark, history)
+    if stored is None:  # no request succeeded
+        stored = score_requests(_requests(spark, tables_dir).limit(0), model, features)
+    return stored.select(*HISTORY_COLUMNS)

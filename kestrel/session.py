@@ -98,14 +98,15 @@ def ship_code() -> None:
 def model_store(spark: SparkSession, kind: str, inputs: DataFrame, version: int, settings=None) -> str:
     """The folder where models of ``kind`` trained on ``inputs`` are kept.
 
-    Named by a digest of the input files, ``version`` (raised when training
+    Named by a digest of the input files (path, size and time of change), ``version`` (raised when training
     changes) and ``settings``: a model is trained once per input and reused
     by every job that scores with it, and new input files get a new store.
     Each training run writes a fresh folder (:func:`new_model_run`) and is
     registered only once complete (:func:`register_model_run`); nothing in
     the store is ever replaced.
     """
-    files = sorted(inputs.inputFiles())
+    listed = spark.read.format("binaryFile").load(inputs.inputFiles()).select("path", "length", "modificationTime")
+    files = sorted(tuple(map(str, file)) for file in listed.collect())
     digest = hashlib.sha256(repr((version, files, settings)).encode()).hexdigest()[:24]
     return os.path.join(checkpoint_root(spark), "kestrel", "models", kind, digest)
 
