@@ -11,7 +11,7 @@ _SRC, _DST = unicode_digit_map()
 # Java's Unicode white space plus the ASCII information separators, as an RE2 class.
 _SPACE = r"[\t\n\x0B\f\r\x1c-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 _NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
-_FORM_NUMBER = r"-?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_FORM_NUMBER = r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 
 USED_CARS_SQL = """
 SELECT * FROM used_cars
