@@ -4,14 +4,24 @@ Both steps hang a node's neighbours onto the smallest node known around it,
 until every component is one star around its smallest node.  A step's cost is
 that of one aggregate and one join over the links; each round's links are
 written to the shared folder, so a lost executor costs no earlier round.
+
+Before the first round, each task replaces the links it holds by stars that
+connect the same nodes.  This drops redundant links and saves rounds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.session import workspace, write_and_reload
+from kestrel.session import ship_code, workspace, write_and_reload
+
+# Links that a task joins to stars at a time.
+CHUNK_LINKS = 1 << 20
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -22,8 +32,9 @@ def components(links: DataFrame) -> DataFrame:
     """
     folder = workspace(links.sparkSession, "components")
     a, b = links.columns
-    edges = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
-    edges = write_and_reload(edges, f"{folder}/0")
+    ship_code()
+    edges = links.where(F.col(a) != F.col(b)).select(F.col(a).cast("long").alias("u"), F.col(b).cast("long").alias("v"))
+    edges = write_and_reload(edges.mapInArrow(_stars, "u long, v long"), f"{folder}/0")
     state, turn = _state(edges), 0
     while True:
         turn += 1
@@ -35,6 +46,32 @@ def components(links: DataFrame) -> DataFrame:
     return stars.union(edges.select("v", "v").distinct())
 
 
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stars that connect the same nodes as the links (u, v), chunk by chunk."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(np.stack([column.to_numpy() for column in batch.columns]))
+        size += len(batch)
+        if size >= CHUNK_LINKS:
+            yield _star_batch(np.hstack(held))
+            held, size = [], 0
+    if size:
+        yield _star_batch(np.hstack(held))
+
+
+def _star_batch(links: np.ndarray) -> pa.RecordBatch:
+    nodes, place = np.unique(links, return_inverse=True)
+    a, b = place.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        x, y = root[a], root[b]
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        while (root[root] != root).any():
+            root = root[root]
+    moved = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(nodes[root[moved]])], ["u", "v"])
+
+
 def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 

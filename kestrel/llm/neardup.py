@@ -9,9 +9,9 @@ Steps:
 3. A bucket's members are compared with one pivot, not with each other.
    Signatures sort out hopeless pairs, full sets decide the others.
 4. Confirmed links give connected components.  Where a bucket still holds
-   several components, another pivot is taken, and in the end all its pairs
-   across components are compared, so no link between components is missed
-   that a bucket shows.
+   several components, a random member of it is the next pivot, and in the end
+   all its pairs across components are compared, so no link between components
+   is missed that a bucket shows.
 
 Texts without words (null, empty, blank) have no set and are linked with nothing.
 """
@@ -37,7 +37,7 @@ BANDS, BAND_ROWS = 24, 6
 HASHES = BANDS * BAND_ROWS
 # A pair goes on to the comparison of full sets unless its signatures agree this much less than asked.
 SIGNATURE_SLACK = 0.17
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 2**63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -100,18 +100,17 @@ def cluster(docs: DataFrame, key: str = "doc_id", percent: int = PERCENT) -> Clu
     described = describe(docs).withColumn("_row", F.monotonically_increasing_id())
     described.write.option("compression", "zstd").parquet(f"{folder}/rows")
     rows = docs.sparkSession.read.parquet(f"{folder}/rows")
-    order = F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"), F.col("_row").alias("row"))
-    classes = rows.where("_node is not null").groupBy(F.col("_node").alias("node")).agg(F.min(order).alias("first"))
-    classes = write_and_reload(classes, f"{folder}/classes")
+    # One row stands for its class.  Rows differ in number, so signature and bands never decide the order.
+    head = F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"), F.col("_row").alias("row"), "_signature", "_bands")
+    classes = rows.where("_node is not null").groupBy(F.col("_node").alias("node")).agg(F.min(head).alias("head"))
+    first = F.struct("head.no_key", "head.key", "head.row").alias("first")
+    classes = write_and_reload(classes.select("node", first, "head._signature", "head._bands"), f"{folder}/classes")
 
-    # One row stands for its class; its bands and signature are read by row number.
-    heads = classes.select("node", F.col("first.row").alias("_row"))
-    buckets = rows.select("_row", "_bands").join(heads, "_row").select("node", F.explode("_bands").alias("bucket"))
+    buckets = classes.select("node", F.explode("_bands").alias("bucket"))
     pivots = buckets.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last")
     shared = write_and_reload(buckets.join(pivots.drop("last"), "bucket"), f"{folder}/shared")
-    members = shared.select("node").distinct().join(heads, "node")
-    texts = rows.select("_row", "_signature", "text").join(members, "_row").drop("_row")
-    texts = write_and_reload(texts, f"{folder}/texts")
+    members = classes.select("node", "_signature", F.col("first.row").alias("_row")).join(shared, "node", "left_semi")
+    texts = write_and_reload(rows.select("_row", "text").join(members, "_row").drop("_row"), f"{folder}/texts")
 
     pairs = shared.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     links = write_and_reload(confirm(pairs, texts, percent), f"{folder}/links-0")
@@ -119,7 +118,7 @@ def cluster(docs: DataFrame, key: str = "doc_id", percent: int = PERCENT) -> Clu
     for turn in range(1, PIVOT_ROUNDS + 1):
         label = F.coalesce("component", "node").alias("label")
         marked = shared.select("bucket", "node").join(found, "node", "left").select("bucket", "node", label)
-        place = F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "label")
+        place = F.struct(F.xxhash64("node", "bucket").alias("order"), "node", "label")
         pivots = marked.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min(place).alias("pivot"))
         marked = marked.join(pivots.where("low < high").select("bucket", "pivot"), "bucket")
         if turn < PIVOT_ROUNDS:
@@ -132,7 +131,7 @@ def cluster(docs: DataFrame, key: str = "doc_id", percent: int = PERCENT) -> Clu
         if not new.isEmpty():
             stars = found.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
             found = components(stars.union(new))
-    classes = classes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    classes = classes.drop("_signature", "_bands").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     return Clusters(rows.drop("_signature", "_bands"), classes)
 
 
