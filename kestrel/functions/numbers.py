@@ -44,12 +44,3 @@ def parse_number(col: Column) -> Column:
     text = strip_space(ascii_digits(col))
     value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
     return F.when(F.abs(value) < F.lit(float("inf")), value)
-
-
-def number_problem(col: Column) -> Column:
-    """Why a typed number cannot be used: 'absent', 'empty', 'malformed' or null when fine."""
-    return (
-        F.when(col.isNull(), F.lit("absent"))
-        .when(~col.rlike(rf"(?U)[^{SPACE_CLASS}]"), F.lit("empty"))
-        .when(parse_number(col).isNull(), F.lit("malformed"))
-    )

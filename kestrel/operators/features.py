@@ -17,9 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Category levels are gathered on the driver; refuse domains larger than this.
-MAX_LEVELS = 1_000
-
 SCHEMA_DDL = "position int, feature string, source_column string, level string"
 
 
@@ -51,21 +48,18 @@ def drop_incomplete(df: DataFrame, columns: list[str] | None = None) -> DataFram
     return df.na.drop(how="any", subset=columns)
 
 
-def category_levels(df: DataFrame, columns: list[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
+def category_levels(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
     """Distinct non-null values of each column, sorted by code point.
 
     One distributed distinct over (column, value) pairs; only the levels reach
-    the driver, and their number is checked against ``max_levels``.
+    the driver, which needs them as the features of the model.
     """
     if not columns:
         return {}
     pairs = F.array(*[F.struct(F.lit(c).alias("c"), F.col(f"`{c}`").cast("string").alias("v")) for c in columns])
     distinct = df.select(F.inline(pairs)).where(F.col("v").isNotNull()).distinct()
-    rows = distinct.limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"more than {max_levels} category levels in {columns}")
     levels: dict[str, list[str]] = {c: [] for c in columns}
-    for r in rows:
+    for r in distinct.collect():
         levels[r.c].append(r.v)
     # Python compares strings by code point, as Spark's binary string order does.
     return {c: sorted(v) for c, v in levels.items()}

@@ -63,12 +63,8 @@ def softmax_scores(logits: DataFrame) -> DataFrame:
 
 
 def vocabulary(wordpieces: DataFrame) -> DataFrame:
-    """token_id -> token with surrounding white space stripped.
-
-    Its size equals the width of one logits row, so it is small enough to
-    broadcast whenever a logits row fits in a task.
-    """
-    return F.broadcast(wordpieces.select("token_id", strip_space(F.col("token")).alias("token")))
+    """token_id -> token with surrounding white space stripped."""
+    return wordpieces.select("token_id", strip_space(F.col("token")).alias("token"))
 
 
 def top_k(logits: DataFrame, wordpieces: DataFrame, k: int = 5) -> DataFrame:

@@ -15,6 +15,7 @@ prediction history.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -210,10 +211,10 @@ def record_outcomes(scored: DataFrame, history_path: str, quarantine_path: str,
 def score_price_requests(
     spark: SparkSession, tables_dir: str, model_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Score all requests; stores ``scored``, appends to ``history`` and ``quarantine`` under ``out_dir``."""
+    """Score all requests; stores them in a new folder below ``scored``, appends to ``history`` and ``quarantine`` under ``out_dir``."""
     model, features = saved_model(spark, tables_dir, model_dir).load(spark)
     out = out_dir or workspace(spark, "score_price_requests")
-    scored = write_and_reload(score_requests(_requests(spark, tables_dir), model, features), os.path.join(out, "scored"))
+    scored = write_and_reload(score_requests(_requests(spark, tables_dir), model, features), os.path.join(out, "scored", uuid.uuid4().hex))
     record_outcomes(scored, os.path.join(out, "history"), os.path.join(out, "quarantine"))
     return scored
 

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.functions import images
-from kestrel.operators import fillmask, requests
+from kestrel.operators import features, fillmask, requests, sales
+from kestrel.plans import pricing
 from kestrel.session import model_store
+from kestrel.sources import csv
 
 
 def test_softmax_with_infinite_logits(spark):
@@ -44,3 +46,28 @@ def test_changed_table_gets_a_new_model_store(spark, tmp_path):
             first = store()
             assert store() == first
     assert store() != first
+
+
+def test_cross_tab_has_no_limit_on_sub_categories(spark):
+    rows = spark.range(10_001).selectExpr("if(id % 2 = 0, 'a', 'b') category", "string(id) sub_category", "1.0D sales")
+    found = sales.sales_pivot(rows).selectExpr("count(*) n", "sum(sales) total").first()
+    assert tuple(found) == (2 * 10_001, 10_001.0)
+
+
+def test_one_hot_levels_have_no_limit(spark):
+    levels = features.category_levels(spark.range(1_001).selectExpr("string(id) c"), ["c"])
+    assert levels == {"c": sorted(map(str, range(1_001)))}
+
+
+def test_csv_columns_are_numbers_or_text(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text("car_id,day,new,price\n1,2024-01-31,true,1.5\n2,2024-02-01,false,2\n")
+    rows = csv.read_csv_inferred(spark, str(tmp_path / "rows.csv"))
+    assert rows.dtypes == [("car_id", "bigint"), ("day", "string"), ("new", "string"), ("price", "double")]
+    assert sorted(map(tuple, rows.collect())) == [(1, "2024-01-31", "true", 1.5), (2, "2024-02-01", "false", 2.0)]
+
+
+def test_scoring_again_adds_no_request_twice(spark, sf0001, tmp_path):
+    first = pricing.score_price_requests(spark, sf0001, out_dir=str(tmp_path)).count()
+    history = spark.read.parquet(str(tmp_path / "history")).count()
+    assert pricing.score_price_requests(spark, sf0001, out_dir=str(tmp_path)).count() == first
+    assert spark.read.parquet(str(tmp_path / "history")).count() == history
