@@ -13,6 +13,9 @@ from kestrel.llm import bpe, decontaminate, langid, neardup, queries, toxicity
 from kestrel.llm.columns import filtered
 from kestrel.session import read_table, workspace, write_and_reload
 
+# Documents whose shingle sets overlap by so much of their union count as copies.
+COPY_PERCENT = 80
+
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents without any language: null texts and texts without letters."""
@@ -28,7 +31,7 @@ def not_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return neardup.deduplicate(docs)
+    return neardup.deduplicate(docs, percent=COPY_PERCENT)
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

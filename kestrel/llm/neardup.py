@@ -3,9 +3,10 @@
 Steps:
 
 1. Every text gets the fingerprint of its set of five-word shingles and
-   :data:`HASHES` universal hash minima.  Texts with equal sets form one
-   class, which takes part once, however many copies there are.
+   universal hash minima.  Texts with equal sets form one class, which takes
+   part once, however many copies there are.
 2. Minima are hashed in bands; classes that share a band share a bucket.
+   The lower the similarity asked for, the more bands there are.
 3. A bucket's members are compared with one pivot, not with each other.
    Signatures sort out hopeless pairs, full sets decide the others.
 4. Confirmed links give connected components.  Where a bucket still holds
@@ -18,6 +19,7 @@ Texts without words (null, empty, blank) have no set and are linked with nothing
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -33,16 +35,13 @@ from kestrel.session import ship_code, workspace, write_and_reload
 
 SHINGLE_WORDS = 5
 PERCENT = 85
-BANDS, BAND_ROWS = 24, 6
-HASHES = BANDS * BAND_ROWS
+BAND_ROWS = 6
+# Chance that a pair just similar enough shares no band.
+MISSED = 1 / 86_000
 # A pair goes on to the comparison of full sets unless its signatures agree this much less than asked.
 SIGNATURE_SLACK = 0.17
 PIVOT_ROUNDS = 2
 
-_random = np.random.default_rng(20)
-_FACTORS = _random.integers(0, 2**63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
-_TERMS = _random.integers(0, 2**63, HASHES, np.uint64)
-
 
 class Clusters(NamedTuple):
     """Result of :func:`cluster`."""
@@ -51,24 +50,36 @@ class Clusters(NamedTuple):
     classes: DataFrame  # node, component, first (struct: no_key, key, row) of each class
 
 
-def minima(sets: list[np.ndarray]) -> np.ndarray:
+def bands_for(percent: int) -> int:
+    """Bands needed so that a pair of ``percent`` similarity is missed with a chance of :data:`MISSED` at most."""
+    return math.ceil(math.log(MISSED) / math.log1p(-((min(percent, 99) / 100) ** BAND_ROWS)))
+
+
+def hash_functions(bands: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and terms of the universal hash functions of so many bands."""
+    random = np.random.default_rng(20)
+    factors, terms = (random.integers(0, 2**63, bands * BAND_ROWS, np.uint64) for _ in range(2))
+    return factors * np.uint64(2) + np.uint64(1), terms
+
+
+def minima(sets: list[np.ndarray], factors: np.ndarray, terms: np.ndarray) -> np.ndarray:
     """Smallest value of each universal hash function over each (non-empty) set."""
     flat = np.concatenate(sets)
     starts = np.cumsum([0, *map(len, sets[:-1])])
-    return np.stack([np.minimum.reduceat(flat * a + b, starts) for a, b in zip(_FACTORS, _TERMS)], 1)
+    return np.stack([np.minimum.reduceat(flat * a + b, starts) for a, b in zip(factors, terms)], 1)
 
 
-def _describe(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
+def _describe(data: np.ndarray, offsets: np.ndarray, factors: np.ndarray, terms: np.ndarray) -> list[pa.Array]:
     """Set size, fingerprint, signature and band keys of each row."""
     sets = words.shingle_sets(*words.word_hashes(data, offsets), SHINGLE_WORDS)
     full = [s for s in sets if len(s)]
     nodes, signatures, bands = iter(()), iter(()), iter(())
     if full:
-        low = minima(full)
+        low = minima(full, factors, terms)
         nodes = iter([int(words.mix(np.array([words.mix(s).sum(dtype=np.uint64) + np.uint64(len(s))])).view(np.int64)[0]) for s in full])
         signatures = iter([(row >> np.uint64(48)).astype("<u2").tobytes() for row in low])
-        salted = low.reshape(len(full), BANDS, BAND_ROWS) * _FACTORS[:BAND_ROWS]
-        bands = iter(words.mix(words.mix(salted).sum(2, dtype=np.uint64) + _TERMS[:BANDS]).view(np.int64))
+        salted = low.reshape(len(full), -1, BAND_ROWS) * factors[:BAND_ROWS]
+        bands = iter(words.mix(words.mix(salted).sum(2, dtype=np.uint64) + terms[: salted.shape[1]]).view(np.int64))
     pick = lambda values: [next(values) if len(s) else None for s in sets]
     return [
         pa.array([len(s) for s in sets], pa.int64()),
@@ -78,8 +89,8 @@ def _describe(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
     ]
 
 
-def describe(docs: DataFrame) -> DataFrame:
-    """``docs`` with n_shingles, _node, _signature and _bands."""
+def describe(docs: DataFrame, bands: int) -> DataFrame:
+    """``docs`` with n_shingles, _node, _signature and _bands (so many)."""
     ship_code()
     docs = docs.drop("n_shingles", "_node", "_signature", "_bands")
     at = docs.columns.index("text")
@@ -87,9 +98,10 @@ def describe(docs: DataFrame) -> DataFrame:
     names = [*docs.columns, *(field.name for field in added)]
 
     def tasks(batches):
+        functions = hash_functions(bands)
         for batch in batches:
             for part, data, offsets in words.pieces(batch, at):
-                yield pa.RecordBatch.from_arrays([*part.columns, *_describe(data, offsets)], names)
+                yield pa.RecordBatch.from_arrays([*part.columns, *_describe(data, offsets, *functions)], names)
 
     return docs.mapInArrow(tasks, StructType([*docs.schema.fields, *added]))
 
@@ -97,7 +109,7 @@ def describe(docs: DataFrame) -> DataFrame:
 def cluster(docs: DataFrame, key: str = "doc_id", percent: int = PERCENT) -> Clusters:
     """Group documents whose shingle sets overlap by at least ``percent`` of their union, directly or through others."""
     folder = workspace(docs.sparkSession, "near-duplicates")
-    described = describe(docs).withColumn("_row", F.monotonically_increasing_id())
+    described = describe(docs, bands_for(percent)).withColumn("_row", F.monotonically_increasing_id())
     described.write.option("compression", "zstd").parquet(f"{folder}/rows")
     rows = docs.sparkSession.read.parquet(f"{folder}/rows")
     # One row stands for its class.  Rows differ in number, so signature and bands never decide the order.

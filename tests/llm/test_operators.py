@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kestrel.llm import bpe, chat, decontaminate, langid, neardup, quality, queries, sharding, topk, toxicity, warc, words
 from kestrel.llm.components import components
 
@@ -63,6 +64,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted(r.doc_id for r in left.collect()) == sorted(set(expected))
 
 
+def test_pipeline_drops_copies_from_four_fifths_similarity(spark):
+    base = [f"w{k}" for k in range(104)]  # 100 shingles
+    near, far = base[:-10] + [f"x{k}" for k in range(10)], base[:-13] + [f"y{k}" for k in range(13)]  # 90 and 87 shared: 0.82 and 0.77
+    docs = spark.createDataFrame([(k, " ".join(t), None, None) for k, t in enumerate((base, near, far))], DOCS)
+    assert sorted(r.doc_id for r in corpus_pipeline.one_of_each(spark, docs, "").collect()) == [0, 2]
+
+
+def test_fewer_than_one_pair_in_80000_shares_no_band():
+    assert neardup.bands_for(85) == 24
+    for percent in (50, 80, 85, 99, 100):
+        assert (1 - (percent / 100) ** neardup.BAND_ROWS) ** neardup.bands_for(percent) < 1 / 80_000
+
+
 def test_one_of_repeated_rows_stays(spark):
     rows = [(7, "a b c d e f", None, None)] * 3 + [(None, "a b c d e f", None, None), (None, None, None, None)]
     left = neardup.deduplicate(spark.createDataFrame(rows, DOCS)).collect()
