@@ -18,14 +18,24 @@ COPY_PERCENT = 80
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents without any language: null texts and texts without letters."""
+    """Drop documents without any language: null texts and texts without letters.
+
+    If no text has a known language to learn from, all texts with a letter stay.
+    """
     model = queries.language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return filtered(docs, ["text"], lambda rows: langid.identify(rows, model).where(F.col("lang_pred") != langid.UNKNOWN))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that score as toxic."""
+    """Drop documents that score as toxic.
+
+    All stay unless there are labelled texts of both kinds, toxic and not, to learn the difference from.
+    """
     model = queries.toxicity_model(docs, read_table(spark, tables, "labels"))
+    if not model.tells_apart:
+        return docs
     return filtered(docs, ["text"], lambda rows: toxicity.score(rows, model).where(F.col("score") < queries.TOXIC_FROM))
 
 

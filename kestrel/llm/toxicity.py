@@ -39,6 +39,7 @@ class SparseLogit:
         self.alpha, self.beta, self.l1, self.l2 = alpha, beta, l1, l2
         self.weights = np.zeros(1 << BITS, np.float32)
         self.intercept = 0.0
+        self.tells_apart = False  # whether it has learned from texts of both kinds
 
     def fit(self, table: pa.Table, passes: int = PASSES) -> SparseLogit:
         """Learn from columns text and label (1: toxic)."""
@@ -52,6 +53,7 @@ class SparseLogit:
                 rows += zip(sets, part.column("label").to_pylist())
         if not rows:
             return self
+        self.tells_apart = len({label == 1 for _, label in rows}) == 2
         last = 1 << BITS  # the intercept's place
         z, n = np.zeros(last + 1), np.zeros(last + 1)
         for turn in range(passes):
@@ -73,10 +75,10 @@ class SparseLogit:
 
     def __getstate__(self):
         kept = np.flatnonzero(self.weights)
-        return kept.astype(np.int32), self.weights[kept], self.intercept
+        return kept.astype(np.int32), self.weights[kept], self.intercept, self.tells_apart
 
     def __setstate__(self, state):
-        kept, values, self.intercept = state
+        kept, values, self.intercept, self.tells_apart = state
         self.weights = np.zeros(1 << BITS, np.float32)
         self.weights[kept] = values
 

@@ -228,6 +228,14 @@ def test_classifiers_take_odd_texts_and_no_training_rows(spark):
     assert [found[k].lang_pred for k in (1, 2, 3)] == ["und"] * 3 and found[4].lang_pred in "ab"
 
 
+@pytest.mark.parametrize("labels", [[], [(99, 1)], [(1, 1), (2, 1), (3, 1)]])
+def test_pipeline_keeps_documents_when_nothing_was_learned(spark, tmp_path, labels):
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([(1, "some words", None, "own"), (2, "12 !?", None, None), (3, None, None, None), (4, "é", None, None)], DOCS)
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()} == {1, 4}
+    assert corpus_pipeline.not_toxic(spark, docs, str(tmp_path)).count() == 4
+
+
 def test_word_hashes_do_not_depend_on_neighbouring_rows():
     texts = ["One two", "", " two", "TWO\tone two "]
     data, offsets = words.buffer(pa.array(texts))
