@@ -61,6 +61,10 @@ class BoostedTrees:
             self.fit_rows(np.vstack([x for x, _ in parts]), np.concatenate([y for _, y in parts]).astype(float))
         return self
 
+    def shift(self, log_odds: float) -> None:
+        """Add ``log_odds`` to those of every text."""
+        self.start += log_odds
+
     def fit_rows(self, x: np.ndarray, y: np.ndarray) -> None:
         cuts = [np.unique(np.quantile(column, np.arange(1, BINS) / BINS)) for column in x.T]
         binned = np.stack([np.searchsorted(c, column) for c, column in zip(cuts, x.T)], 1)

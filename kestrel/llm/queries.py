@@ -5,6 +5,7 @@ Each takes a session and the folder that holds the tables.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,16 @@ SHARDS = 8
 
 
 def _learned(docs: DataFrame, labels: DataFrame, target: str, model):
-    """``model`` fitted on the labelled texts outside the held-out quarter."""
-    return model.fit(learn.sample(learn.labelled(docs, labels.where(learn.fold("doc_id", 4) != 2), target)))
+    """``model`` fitted on the labelled texts outside the held-out quarter.
+
+    Rare labels have a larger share in the sample than in the table, which the
+    model's starting value is corrected for.
+    """
+    table, shares = learn.sample(docs, learn.labelled(docs, labels.where(learn.fold("doc_id", 4) != 2), target))
+    model.fit(table)
+    if shares.get(0) and shares.get(1):
+        model.shift(math.log(shares[0] / shares[1]))
+    return model
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.SparseLogit:
@@ -29,9 +38,14 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.SparseLogit:
 
 
 def language_model(docs: DataFrame) -> langid.ByteNetwork | None:
-    """A network fitted on the texts with a known language outside the held-out third."""
+    """A network fitted on the texts with a known language outside the held-out third.
+
+    Its sample holds rare languages as often as common ones where it can, and
+    this is not corrected for: a text's language shall hang on the text, not
+    on how many others there are.
+    """
     known = docs.where((learn.fold("doc_id", 3) != 1) & F.col("lang").isNotNull())
-    return langid.train(learn.sample(known.select(F.col("text").cast("string").alias("text"), F.col("lang").alias("label"))))
+    return langid.train(learn.sample(known, learn.usable(known, F.col("lang").alias("label"))).table)
 
 
 def _scores(docs: DataFrame, model, least: float) -> DataFrame:

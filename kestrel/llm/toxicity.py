@@ -69,6 +69,10 @@ class SparseLogit:
         self.weights, self.intercept = w[:last].astype(np.float32), float(w[last])
         return self
 
+    def shift(self, log_odds: float) -> None:
+        """Add ``log_odds`` to those of every text."""
+        self.intercept += log_odds
+
     def _weights(self, z: np.ndarray, root: np.ndarray) -> np.ndarray:
         shrunk = np.sign(z) * np.maximum(np.abs(z) - self.l1, 0)
         return -shrunk / ((self.beta + root) / self.alpha + self.l2)

@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from kestrel.llm import bpe, chat, decontaminate, langid, neardup, quality, queries, sharding, topk, toxicity, warc, words
+from kestrel.llm import bpe, chat, decontaminate, langid, learn, neardup, quality, queries, sharding, topk, toxicity, warc, words
 from kestrel.llm.components import components
 
 DOCS = "doc_id long, text string, lang string, score string"
@@ -236,6 +236,30 @@ def test_pipeline_keeps_documents_when_nothing_was_learned(spark, tmp_path, labe
     assert corpus_pipeline.not_toxic(spark, docs, str(tmp_path)).count() == 4
 
 
+def test_every_label_is_in_the_sample_and_copies_count_once(spark):
+    docs = spark.range(30_000).selectExpr("if(id % 3 = 0, 'copy', concat('text ', id)) as text", "if(id % 10000 = 1, 'rare', if(id % 3 = 2, 'b', 'a')) as lang")
+    table, shares = learn.sample(docs, learn.usable(docs, F.col("lang").alias("label")))
+    rows = table.to_pandas()
+    assert not rows.duplicated().any() and 5500 < len(rows) < 6500
+    found = rows.label.value_counts()
+    assert found["rare"] == docs.where("lang = 'rare'").select("text").distinct().count() and abs(found["a"] - found["b"]) < 500
+    assert shares["rare"] == 1 and 0.2 < shares["b"] < 0.4
+    few = docs.limit(3000)
+    assert learn.sample(few, learn.usable(few, F.col("lang").alias("label"))).table.num_rows == few.distinct().count()
+
+
+def test_rare_toxic_texts_are_learned_with_their_true_share(spark):
+    # Made-up texts; 1 in 1,000 holds the word that is labelled toxic.
+    docs = spark.range(40_000).selectExpr("id as doc_id", "concat('w', id % 97, ' v', id, if(id % 1000 = 0, ' nasty', ' nice')) as text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 1000 = 0) as toxic")
+    model = queries.toxicity_model(docs, labels)
+    scores = model.score(*words.buffer(pa.array(["w1 nasty", "w1 nice", ""])))
+    assert scores[0] > queries.TOXIC_FROM > max(scores[1], scores[2])
+    table, shares = learn.sample(docs, learn.labelled(docs, labels.where(learn.fold("doc_id", 4) != 2), "toxic"))
+    assert shares[1] == 1 and shares[0] < 0.25
+    assert model.intercept == pytest.approx(toxicity.SparseLogit().fit(table).intercept + np.log(shares[0]))
+
+
 def test_word_hashes_do_not_depend_on_neighbouring_rows():
     texts = ["One two", "", " two", "TWO\tone two "]
     data, offsets = words.buffer(pa.array(texts))
