@@ -113,6 +113,7 @@ def page_archive(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
-    """Shard and place of every document, by its id and the number of shards alone."""
-    placed = sharding.manifest(read_table(spark, tables, "documents"), SHARDS)
+    """Write every document into its shard, and list what the shards hold."""
+    written = sharding.write(read_table(spark, tables, "documents"), SHARDS, workspace(spark, "document-shards"))
+    placed = sharding.manifest(written, SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")

@@ -1,4 +1,4 @@
-"""Stable assignment of rows to shards by jump consistent hashing.
+"""Stable shards of whole rows by jump consistent hashing.
 
 A key's shard depends on the key and the number of shards alone.  Going from n
 to n + 1 shards moves one key in n + 1, and only into the new shard.  No table
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # Each shard's rows are numbered in so many independent parts.
 PARTS = 1024
+# Column that holds the shard of a written row.
+SHARD = "kestrel_shard"
 
 
 def jump_hash(key: Column, shards: int) -> Column:
@@ -31,8 +33,18 @@ def jump_hash(key: Column, shards: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(shards)), start, jump, lambda state: state["shard"].cast("int"))
 
 
-def manifest(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
-    """Where each document goes: ``key``, size, text_crc32, shard, slot and grown_shard.
+def write(docs: DataFrame, shards: int, folder: str, key: str = "doc_id") -> DataFrame:
+    """Write the whole rows of ``docs`` to the new ``folder``, one subfolder per shard, and return what was written.
+
+    Large shards are written by several tasks, as several files.
+    """
+    placed = docs.withColumn(SHARD, jump_hash(F.col(key), shards))
+    placed.hint("rebalance", SHARD).write.partitionBy(SHARD).option("compression", "zstd").parquet(folder)
+    return docs.sparkSession.read.schema(placed.schema).parquet(folder)
+
+
+def manifest(written: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
+    """What the shards of :func:`write` hold: ``key``, size, text_crc32, shard, slot and grown_shard of each row.
 
     ``size`` is the text's UTF-8 bytes plus one.  ``slot`` numbers a shard's
     rows from 0 without gaps.  ``grown_shard`` is the shard if there were one
@@ -40,11 +52,10 @@ def manifest(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
     listed again in the end, so that none makes a large group.
     """
     data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    facts = docs.select(key, (F.octet_length(data) + 1).cast("long").alias("size"), F.crc32(data).alias("text_crc32"), F.spark_partition_id().alias("_from"))
-    same = [key, "size", "text_crc32", "_from"]
+    facts = written.select(key, F.col(SHARD).alias("shard"), (F.octet_length(data) + 1).cast("long").alias("size"), F.crc32(data).alias("text_crc32"), F.spark_partition_id().alias("_from"))
+    same = [key, "shard", "size", "text_crc32", "_from"]
     groups = facts.groupBy(same).agg(F.count("*").alias("_rows"))
     groups = groups.withColumns({
-        "shard": jump_hash(F.col(key), shards),
         "grown_shard": jump_hash(F.col(key), shards + 1),
         "_part": F.pmod(F.xxhash64(*same), F.lit(PARTS)),
     })

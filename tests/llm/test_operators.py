@@ -157,10 +157,11 @@ def test_archive_gives_back_every_record(spark, tmp_path):
     assert spark.read.parquet(f"{folder}/payloads").count() == 4
 
 
-def test_shards_keep_keys_in_place_and_number_rows(spark):
+def test_shards_keep_keys_in_place_and_number_rows(spark, tmp_path):
     docs = spark.range(3000).selectExpr("id as doc_id", "if(id % 7 = 0, null, repeat('é', int(id % 50))) as text")
     docs = docs.union(spark.createDataFrame([(5, "same")] * 500 + [(None, None)], "doc_id long, text string"))
-    rows = sharding.manifest(docs, 8).toPandas()
+    written = sharding.write(docs, 8, f"{tmp_path}/shards")
+    rows = sharding.manifest(written, 8).toPandas()
     assert len(rows) == 3501
     for shard, slots in rows.groupby("shard")["slot"]:
         assert sorted(slots) == list(range(len(slots)))
@@ -170,6 +171,17 @@ def test_shards_keep_keys_in_place_and_number_rows(spark):
     assert set(counts.index) == set(range(8)) and counts.min() > 280
     assert rows[rows.doc_id == 49].iloc[0][["size", "text_crc32"]].tolist() == [1, 0]
     assert rows[rows.doc_id == 3].iloc[0]["text_crc32"] == zlib.crc32("ééé".encode())
+    assert sorted(p.name for p in (tmp_path / "shards").glob("*=*")) == [f"{sharding.SHARD}={k}" for k in range(8)]
+
+
+def test_shards_hold_the_whole_rows(spark, tmp_path):
+    docs = spark.createDataFrame([(k % 50, f"text {k}", "en", None) for k in range(90)] + [(None, None, None, "own")], DOCS)
+    written = sharding.write(docs, 4, f"{tmp_path}/shards")
+    assert written.columns == [*docs.columns, sharding.SHARD]
+    back = written.drop(sharding.SHARD)
+    assert back.exceptAll(docs).count() == docs.exceptAll(back).count() == 0
+    assert written.where(F.col(sharding.SHARD) != sharding.jump_hash(F.col("doc_id"), 4)).count() == 0
+    assert sharding.manifest(sharding.write(docs.limit(0), 4, f"{tmp_path}/none"), 4).count() == 0
 
 
 # Made-up turns; some hold the template's own control strings.
