@@ -63,13 +63,18 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id
     placed = usable.mapInArrow(place, "id long, v array<long>, asked boolean, cell int, distance double")
     placed = write_and_reload(placed, f"{folder}/placed")
     widest = placed.groupBy("cell").agg(F.max("distance").alias("radius"))
+    # Repeated rows count once for the bound on a query's score, and all for the size of the blocks.
+    same = placed.groupBy("id", F.xxhash64("v").alias("mark"), "cell", "distance").agg(F.count("*").alias("rows"))
     ring = F.least(F.floor(F.col("distance") / (F.col("radius") + 1e-9) * RINGS), F.lit(RINGS - 1))
-    rings = placed.select("cell", "distance").join(F.broadcast(widest), "cell")  # one row per pivot
-    rings = rings.groupBy("cell", ring.alias("ring")).agg(F.count("*").alias("n"), F.max("distance").alias("d")).toPandas()
+    rings = same.join(F.broadcast(widest), "cell")  # one row per pivot
+    rings = rings.groupBy("cell", ring.alias("ring")).agg(F.count("*").alias("n"), F.sum("rows").alias("rows"), F.max("distance").alias("d")).toPandas()
     cells, counts, radii = rings["cell"].to_numpy(int), rings["n"].to_numpy(int), rings["d"].to_numpy(float)
-    blocks = {int(c): int(-(-counts[cells == c].sum() // BLOCK_ROWS)) for c in np.unique(cells)}
+    rows = rings["rows"].to_numpy(int)
+    blocks = {int(c): int(-(-rows[cells == c].sum() // BLOCK_ROWS)) for c in np.unique(cells)}
 
-    queries = placed.where("asked").select("id", "v").distinct()
+    # With the number of distinct rows of the query's own key, which are no neighbours.
+    own = same.groupBy("id").agg(F.count("*").alias("own"))
+    queries = placed.where("asked").select("id", "v").distinct().join(own, "id")
 
     def route(batches):
         """Copies of each query for the groups that may hold one of its k best."""
@@ -81,13 +86,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id
             reach = np.sqrt((q * q).sum(1))[:, None] * radii + 1e-6 * (1 + np.abs(middle))
             low, high = middle - reach, middle + reach
             order = np.argsort(-low, 1)
-            # One more than k, because the query itself is among the vectors.
-            enough = (np.cumsum(counts[order], 1) >= k + 1).argmax(1)
+            needed = k + batch.column(2).to_numpy()
+            enough = (np.cumsum(counts[order], 1) >= needed[:, None]).argmax(1)
             sure = np.take_along_axis(low, order, 1)[np.arange(len(q)), enough]
-            sure[counts.sum() < k + 1] = -np.inf
+            sure[counts.sum() < needed] = -np.inf
             row, at = np.nonzero(high >= sure[:, None])
             sent = np.unique(np.stack([row, cells[at]], 1), axis=0)
-            picked = batch.take(pa.array(sent[:, 0]))
+            picked = batch.select([0, 1]).take(pa.array(sent[:, 0]))
             yield pa.RecordBatch.from_arrays([*picked.columns, pa.array(sent[:, 1], pa.int32()), pa.array([blocks[c] for c in sent[:, 1].tolist()], pa.int32())], ["id", "v", "cell", "blocks"])
 
     parts = -(-queries.count() // BLOCK_ROWS) or 1

@@ -137,6 +137,15 @@ def test_top_k_equals_brute_force(spark):
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
 
 
+def test_top_k_of_a_much_repeated_query(spark):
+    x = np.random.default_rng(1).integers(-50, 50, (400, 6))
+    x[0] = 90
+    rows = [*enumerate(x.tolist()), *[(0, [90] * 6)] * 20, *[(0, [90 + i] * 6) for i in range(10)]]
+    got = topk.nearest(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.expr("vec_id = 0 and vector[0] = 90")).collect()
+    best = sorted((-int(x[0] @ x[i]), i) for i in range(1, 400))[:5]
+    assert sorted(map(tuple, got)) == [(0, k, i, -s) for k, (s, i) in enumerate(best, 1)]
+
+
 def test_top_k_of_few_or_no_vectors(spark):
     schema = "vec_id long, vector array<long>"
     few = topk.nearest(spark.createDataFrame([(0, [1, 2]), (1, [3, 4])], schema), F.col("vec_id") == 0).collect()
