@@ -11,12 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import bpe, decontaminate, langid, learn, neardup, quality, sharding, topk, toxicity, warc
+from kestrel.llm import alignment, bpe, decontaminate, langid, learn, neardup, quality, sharding, tokencounts, topk, toxicity, warc
 from kestrel.session import read_table, workspace
 
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.7
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+COUNTED_TOKENIZER = "byte_bpe_50k.json"
+PIECES_FILE = "piece_bpe_32k.model"
+TOKEN_LIMIT = 1024
 SHARDS = 8
 
 
@@ -83,6 +86,24 @@ def ranks(tokenizers: str | None = None) -> dict[bytes, int]:
     return bpe.read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS_FILE))
 
 
+def tokenizer_file(name: str, tokenizers: str | None = None) -> bytes:
+    """A file of the folder ``tokenizers`` (default: environment variable TOKENIZER_DIR)."""
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Token count of every document, and whether it is over the limit of a model's context."""
+    found = tokencounts.count_tokens(read_table(spark, tables, "documents"), tokenizer_file(COUNTED_TOKENIZER).decode())
+    return found.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer lie over each other in every document."""
+    docs = read_table(spark, tables, "documents")
+    return alignment.align_documents(docs, tokenizer_file(COUNTED_TOKENIZER).decode(), tokenizer_file(PIECES_FILE))
+
+
 def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the bytes decoded from them."""
     return bpe.token_digests(read_table(spark, tables, "documents"), ranks())
