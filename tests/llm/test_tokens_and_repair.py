@@ -13,6 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from kestrel.llm import alignment, queries, repair, stretches, tokencounts
+from kestrel.llm.counted import join_counted
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 # Made-up texts: white space of all kinds, special strings, the pieces' own space sign, copies.
@@ -155,3 +156,11 @@ def test_null_turns_and_long_conversations(spark):
     got = {r.conv_id: r for r in repair.audit(long.union(odd)).collect()}
     assert got[1].audit == "K" * 20_000 and got[1].cost == 0
     assert (got[None].audit, got[None].blank, got[2].audit) == ("D", 1, "KI")
+
+
+@pytest.mark.parametrize("most", [0, 2, 3, 100])
+def test_counted_join_finds_every_row(spark, most):
+    left = spark.createDataFrame([(k % 7, k) for k in range(50)] + [(1, 99)] * 30, "key int, value int")
+    table = left.groupBy("key").agg(F.count("*").alias("uses"), F.max("value").alias("last"))
+    joined = join_counted(left, table, "key", most=most)
+    assert sorted(joined.collect()) == sorted(left.join(table.drop("uses"), "key").collect())
