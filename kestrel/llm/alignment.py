@@ -26,12 +26,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.llm.batches import batches_of
 from kestrel.llm.counted import join_counted
 from kestrel.llm.stretches import cut, windows
 from kestrel.session import ship_code, workspace, write_and_reload
 
-# Stretches of text that are aligned together.
+# Stretches of text that are looked up together, and how many a task remembers; its memory is emptied when full.
 BLOCK = 20_000
+REMEMBERED = 100_000
 MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 SPACE = "▁"
 
@@ -47,16 +49,22 @@ def byte_characters() -> dict[str, int]:
 
 
 class Aligned(NamedTuple):
-    """Alignment of some stretches; the last five have an entry or a range for each stretch."""
+    """Alignment of some stretches, each of which has an entry or a range of links."""
 
     links: np.ndarray  # a << 32 | b of each link
-    link_ends: np.ndarray
-    groups: list[str]  # the groups of a stretch, each with ";" at its end
-    n_a: np.ndarray
-    n_b: np.ndarray
-    n_groups: np.ndarray
+    ends: np.ndarray  # where each stretch's links end
+    groups: list[str]  # each group of a stretch has ";" at its end
+    counts: np.ndarray  # tokens of A, tokens of B and groups of each stretch
     same: np.ndarray  # whether both tokenizers give the stretch back
 
+    def joined(self, other: Aligned) -> Aligned:
+        start = self.ends[-1] if len(self.ends) else 0
+        later = other._replace(ends=other.ends + start)
+        return Aligned(*(x + y if isinstance(x, list) else np.concatenate([x, y]) for x, y in zip(self, later)))
+
+
+NONE = Aligned(np.zeros(0, np.int64), np.zeros(0, np.int64), [], np.zeros((0, 3), np.int64), np.zeros(0, bool))
+
 
 class Aligner:
     """Tokenises stretches of text twice and aligns the tokens by their byte ranges."""
@@ -80,34 +88,62 @@ class Aligner:
         # Each id as text, followed by another id of its kind or by the end of the kind's part.
         self.names = [np.array([f"{i}{end}" for i in range(len(table)) for end in ends], object) for table, ends in ((self.a_bytes, ",|"), (self.b_bytes, ",;"))]
 
-    def align(self, stretches: list[str]) -> Aligned:
-        """Align ``stretches``, each of which starts with a space."""
-        found_a = [e.ids for e in self.a.encode_batch(stretches, add_special_tokens=False)]
-        found_b = [ids or [self.space] for ids in self.b.encode([s[1:] for s in stretches], num_threads=1)]
-        same = np.ones(len(stretches), bool)
-        for k, (s, a, b) in enumerate(zip(stretches, found_a, found_b)):
-            data = s.encode()
-            if b"".join(map(self.a_bytes.__getitem__, a)) != data or b"".join(map(self.b_bytes.__getitem__, b)) != data:
-                same[k], found_a[k], found_b[k] = False, [], []
-        n_a, n_b = (np.array([len(ids) for ids in found], np.int64) for found in (found_a, found_b))
-        ids = [np.array([i for x in found for i in x], np.int64) for found in (found_a, found_b)]
-        ends_a, ends_b = (np.cumsum(size[i]) for size, i in zip(self.sizes, ids))
-        after = np.concatenate([[0], ends_a])[np.cumsum(n_a)]  # where each stretch ends
+        self.places: dict[str, int] = {}
+        self.known = NONE
+
+    def look_up(self, stretches: list[str]) -> dict[str, int]:
+        """Places of ``stretches`` (each starts with a space) in ``known``; new ones are aligned first."""
+        new = [s for s in dict.fromkeys(stretches) if s not in self.places]
+        if len(self.places) + len(new) > REMEMBERED:
+            self.places, self.known = {}, NONE
+            new = list(dict.fromkeys(stretches))
+        # White space at a stretch's end would merge with the next stretch's.
+        solid = [s for s in new if not s[-1].isspace()]
+        for part, tokenise in ((solid, self._together), ([s for s in new if s[-1].isspace()], self._one_by_one)):
+            if part:
+                self.places.update(zip(part, range(len(self.places), len(self.places) + len(part))))
+                self.known = self.known.joined(self._align(*tokenise(part)))
+        return self.places
+
+    def _together(self, stretches: list[str]) -> tuple:
+        """Tokens of A and of B, the stretches' lengths in bytes, and whether the tokens give each one back."""
+        text = "".join(stretches)
+        a = self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        b = self.b.encode(text[1:])
+        data = text.encode()
+        if b"".join(map(self.a_bytes.__getitem__, a)) != data or b"".join(map(self.b_bytes.__getitem__, b)) != data:
+            return self._one_by_one(stretches)
+        return np.array(a), np.array(b), np.array([len(s.encode()) for s in stretches]), np.ones(len(stretches), bool)
+
+    def _one_by_one(self, stretches: list[str]) -> tuple:
+        """Like :meth:`_together`; a stretch that does not come back has no tokens and no length."""
+        a, b, sizes = [], [], []
+        for s in stretches:
+            ids, pieces, data = self.a.encode(s, add_special_tokens=False).ids, self.b.encode(s[1:]) or [self.space], s.encode()
+            good = b"".join(map(self.a_bytes.__getitem__, ids)) == data == b"".join(map(self.b_bytes.__getitem__, pieces))
+            a += ids if good else []
+            b += pieces if good else []
+            sizes.append(len(data) if good else 0)
+        return np.array(a, np.int64), np.array(b, np.int64), np.array(sizes), np.array(sizes) > 0
+
+    def _align(self, a: np.ndarray, b: np.ndarray, sizes: np.ndarray, same: np.ndarray) -> Aligned:
+        after = np.cumsum(sizes)
+        ends_a, ends_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
+        up_to = lambda ends: np.searchsorted(ends, after, side="right")
 
         # Between two neighbouring ends, one token of A lies over one token of B.
         ends = np.union1d(ends_a, ends_b)
-        links = ids[0][np.searchsorted(ends_a, ends)] << 32 | ids[1][np.searchsorted(ends_b, ends)]
+        links = a[np.searchsorted(ends_a, ends)] << 32 | b[np.searchsorted(ends_b, ends)]
         shared = np.intersect1d(ends_a, ends_b, assume_unique=True)
 
         # In each group, the tokens of A come before those of B.
         group_a, group_b = np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)
-        last_a, last_b = np.isin(ends_a, shared, assume_unique=True), np.isin(ends_b, shared, assume_unique=True)
-        names = np.concatenate([self.names[0][2 * ids[0] + last_a], self.names[1][2 * ids[1] + last_b]])
+        names = np.concatenate([self.names[0][2 * a + (shared[group_a] == ends_a)], self.names[1][2 * b + (shared[group_b] == ends_b)]])
         order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
-        names, stops = names[order].tolist(), np.cumsum(n_a + n_b).tolist()
+        names, stops = names[order].tolist(), (up_to(ends_a) + up_to(ends_b)).tolist()
         groups = ["".join(names[start:stop]) for start, stop in zip([0, *stops], stops)]
-        found = np.searchsorted(shared, after, side="right")
-        return Aligned(links, np.searchsorted(ends, after, side="right"), groups, n_a, n_b, np.diff(found, prepend=0), same)
+        counts = np.diff(np.stack([up_to(ends_a), up_to(ends_b), up_to(shared)], 1), axis=0, prepend=0)
+        return Aligned(links, up_to(ends), groups, counts, same)
 
 
 class _Text:
@@ -120,14 +156,14 @@ class _Text:
         self.started = False
         self.same = True
 
-    def add(self, aligned: Aligned, at: np.ndarray, counts: np.ndarray) -> None:
+    def add(self, aligned: Aligned, at: np.ndarray) -> None:
         """Add stretches number ``at`` of ``aligned``, in this order."""
         self.same = self.same and bool(aligned.same[at].all())
         if not self.same:
             return
-        self.counts += counts[at].sum(0)
-        starts = np.concatenate([[0], aligned.link_ends])[at]
-        lengths = aligned.link_ends[at] - starts
+        self.counts += aligned.counts[at].sum(0)
+        starts = np.where(at > 0, aligned.ends[at - 1], 0)
+        lengths = aligned.ends[at] - starts
         offsets = np.cumsum(lengths) - lengths
         self.links.append(aligned.links[np.arange(lengths.sum()) + np.repeat(starts - offsets, lengths)])
         groups = "".join(map(aligned.groups.__getitem__, at.tolist()))[:-1]
@@ -145,16 +181,13 @@ class _Text:
 
 
 def _measured(aligner: Aligner, texts: list[str]) -> list[tuple]:
-    """:meth:`_Text.row` of each text; the stretches that the texts share are aligned once."""
+    """:meth:`_Text.row` of each text; stretches that come again are not aligned again."""
     done, waiting, size = [], [], 0
 
     def flush():
-        stretches = {s: None for _, part in waiting for s in part}
-        place = {s: k for k, s in enumerate(stretches)}
-        aligned = aligner.align(list(stretches))
-        counts = np.stack([aligned.n_a, aligned.n_b, aligned.n_groups], 1)
+        places = aligner.look_up([s for _, part in waiting for s in part])
         for text, part in waiting:
-            text.add(aligned, np.fromiter(map(place.__getitem__, part), np.int64, len(part)), counts)
+            text.add(aligner.known, np.fromiter(map(places.__getitem__, part), np.int64, len(part)))
 
     for text in texts:
         state = _Text()
@@ -214,7 +247,8 @@ def align_documents(docs: DataFrame, tokenizer: str, pieces: bytes, key: str = "
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     distinct = rows.where("text != ''").groupBy("text").agg(F.count("*").alias("copies"))
     aligned = align_texts(distinct.select(_digest(F.col("text")).alias("digest"), "copies", "text"), tokenizer, pieces)
-    aligned.write.option("compression", "zstd").parquet(f"{folder}/texts")
+    with batches_of(docs.sparkSession):
+        aligned.write.option("compression", "zstd").parquet(f"{folder}/texts")
     aligned = docs.sparkSession.read.parquet(f"{folder}/texts")
     pairs = write_and_reload(pair_counts(aligned), f"{folder}/pairs")
 

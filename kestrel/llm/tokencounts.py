@@ -8,7 +8,7 @@
    Frequent pre-tokens are joined without a shuffle.
 
 Null and empty texts have no tokens.  A text of any length takes memory for
-its pre-tokens only.  Rows with equal or null keys stay apart.
+its pre-tokens only.  Rows with equal or null keys stay apart; ``docs`` should be a stored table, whose rows are numbered alike each time.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.llm.batches import batches_of
 from kestrel.llm.counted import join_counted
 from kestrel.llm.stretches import cut, windows
 from kestrel.session import ship_code, workspace, write_and_reload
@@ -79,9 +80,10 @@ def count_tokens(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), whole.alias("text"))
     found = frequencies(texts)
-    known = found.groupBy("word").agg(F.count("*").alias("uses"))
-    known = write_and_reload(pieces(known, tokenizer), f"{folder}/pieces")
-    counted = join_counted(found, known, "word").select("row", (F.col("n") * F.col("pieces")).alias("tokens"))
-    totals = counted.groupBy("row").agg(F.sum("tokens").alias("tokens"))
+    with batches_of(docs.sparkSession):
+        known = found.groupBy("word").agg(F.count("*").alias("uses"))
+        known = write_and_reload(pieces(known, tokenizer), f"{folder}/pieces")
+        counted = join_counted(found, known, "word").groupBy("row").agg(F.sum(F.col("n") * F.col("pieces")).alias("tokens"))
+        totals = write_and_reload(counted, f"{folder}/totals")
     facts = texts.select("row", "key", F.octet_length("text").cast("long").alias("n_bytes"))
     return facts.join(totals, "row", "left").select(F.col("key").alias(key), "n_bytes", F.coalesce("tokens", F.lit(0)).cast("long").alias("n_tokens"))

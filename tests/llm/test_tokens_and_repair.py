@@ -61,9 +61,10 @@ def aligned_plainly(text, a, b):
     return len(one), len(two), len(cuts), links, hashlib.sha256(groups.encode()).hexdigest()
 
 
-@pytest.mark.parametrize("block", [alignment.BLOCK, 3])
-def test_alignment_equals_comparing_all_tokens(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, remembered", [(alignment.BLOCK, alignment.REMEMBERED), (3, 8)])
+def test_alignment_equals_comparing_all_tokens(spark, monkeypatch, block, remembered):
     monkeypatch.setattr(alignment, "BLOCK", block)
+    monkeypatch.setattr(alignment, "REMEMBERED", remembered)
     texts = [t[:3_000] if t else t for t in TEXTS]
     files = [os.path.join(FOLDER, name) for name in (queries.COUNTED_TOKENIZER, queries.PIECES_FILE)]
     a, b = Tokenizer.from_file(files[0]), SentencePieceProcessor(model_file=files[1])
