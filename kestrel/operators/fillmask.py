@@ -157,7 +157,9 @@ def match_accuracy(matches: DataFrame) -> DataFrame:
     )
 
 
-def model_logits(prompts: DataFrame, make_model, id_col: str = "prompt_id", text_col: str = "text", batch_rows: int = 32) -> DataFrame:
+def model_logits(
+    prompts: DataFrame, make_model, id_col: str = "prompt_id", text_col: str = "text", batch_rows: int = 32, first_only: bool = False
+) -> DataFrame:
     """Run a masked language model over prompt text: one row per prompt and mask with its logits.
 
     ``make_model`` is called once per Python task and returns a function
@@ -165,7 +167,7 @@ def model_logits(prompts: DataFrame, make_model, id_col: str = "prompt_id", text
     text order (a list of float arrays over the vocabulary).  Prompts are
     scored ``batch_rows`` at a time inside ``mapInPandas``; the output has the
     layout of stored model output, so every ranking and evaluation job reads
-    it the same way.
+    it the same way.  With ``first_only`` only the first mask's logits are kept.
     """
     ship_code()
     schema = f"{id_col} bigint, mask_no int, logits array<float>"
@@ -178,7 +180,7 @@ def model_logits(prompts: DataFrame, make_model, id_col: str = "prompt_id", text
                 texts = [t if isinstance(t, str) else "" for t in part[text_col]]
                 ids, masks, logits = [], [], []
                 for key, per_mask in zip(part[id_col], model(texts)):
-                    for no, row in enumerate(per_mask, start=1):
+                    for no, row in enumerate(per_mask[:1] if first_only else per_mask, start=1):
                         ids.append(key)
                         masks.append(no)
                         logits.append(np.asarray(row, dtype=np.float32))
@@ -188,38 +190,52 @@ def model_logits(prompts: DataFrame, make_model, id_col: str = "prompt_id", text
     return prompts.select(id_col, text_col).mapInPandas(run, schema)
 
 
-def onnx_fill_mask(model_path: str, tokenizer_path: str, mask_token: str = MASK):
-    """A ``make_model`` for :func:`model_logits` from an exported model and tokenizer file.
+# Tokens that a model scores at a time; a longer text is scored alone.
+BATCH_TOKENS = 4096
 
-    ``model_path`` is an ONNX masked language model taking ``input_ids`` and
+
+def onnx_fill_mask(model: str | bytes, tokenizer: str | bytes, mask_token: str = MASK):
+    """A ``make_model`` for :func:`model_logits` from an exported model and tokenizer.
+
+    ``model`` is an ONNX masked language model taking ``input_ids`` and
     ``attention_mask`` (and ``token_type_ids`` when it declares them) and
-    returning logits ``batch x tokens x vocabulary``; ``tokenizer_path`` is a
-    tokenizer file of the ``tokenizers`` library.  Both must be readable from
-    every executor.
+    returning logits ``batch x tokens x vocabulary``; ``tokenizer`` is a
+    tokenizer file of the ``tokenizers`` library.  Each is given as its content, or
+    as a path that every executor can read.  Texts are scored whole, together
+    with others of the same number of tokens, so none is padded.
     """
 
     def make():
         import onnxruntime
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        mask_id = tokenizer.token_to_id(mask_token)
-        session = onnxruntime.InferenceSession(model_path, providers=["CPUExecutionProvider"])
+        encoder = Tokenizer.from_file(tokenizer) if isinstance(tokenizer, str) else Tokenizer.from_buffer(tokenizer)
+        encoder.no_truncation()
+        encoder.no_padding()
+        mask_id = encoder.token_to_id(mask_token)
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1  # Spark runs a task for each core
+        session = onnxruntime.InferenceSession(model, options, providers=["CPUExecutionProvider"])
         names = {i.name for i in session.get_inputs()}
 
         def predict(texts):
-            encoded = tokenizer.encode_batch(texts)
-            width = max((len(e.ids) for e in encoded), default=0)
-            ids = np.zeros((len(texts), width), dtype=np.int64)
-            attention = np.zeros_like(ids)
-            for r, e in enumerate(encoded):
-                ids[r, : len(e.ids)] = e.ids
-                attention[r, : len(e.ids)] = 1
-            feed = {"input_ids": ids, "attention_mask": attention}
-            if "token_type_ids" in names:
-                feed["token_type_ids"] = np.zeros_like(ids)
-            out = session.run(None, feed)[0]
-            return [[out[r, pos] for pos in np.flatnonzero(ids[r] == mask_id)] for r in range(len(texts))]
+            encoded = [e.ids for e in encoder.encode_batch(texts)]
+            found = [None] * len(texts)
+            waiting = {}
+            for at, ids in enumerate(encoded):
+                waiting.setdefault(len(ids), []).append(at)
+            for length, places in waiting.items():
+                rows = max(1, BATCH_TOKENS // max(length, 1))
+                for start in range(0, len(places), rows):
+                    part = places[start:start + rows]
+                    ids = np.array([encoded[at] for at in part], dtype=np.int64).reshape(len(part), length)
+                    feed = {"input_ids": ids, "attention_mask": np.ones_like(ids)}
+                    if "token_type_ids" in names:
+                        feed["token_type_ids"] = np.zeros_like(ids)
+                    logits = session.run(None, feed)[0]
+                    for at, row, scores in zip(part, ids, logits):
+                        found[at] = [scores[pos] for pos in np.flatnonzero(row == mask_id)]
+            return found
 
         return predict
 
@@ -249,3 +265,44 @@ def flag_rows(prompts: DataFrame, outputs: DataFrame, flags: DataFrame, k: int =
         F.coalesce("username", F.lit("")).alias("username"),
         F.col("flagged_at").alias("timestamp"),
     )
+
+
+def opening_bias(notes: DataFrame, make_model, openings: dict[str, str], id_col: str = "note_id", text_col: str = "prompt", batch_rows: int = 64) -> DataFrame:
+    """What a model puts at each text's first mask after different openings, and how much that changes.
+
+    ``openings`` names each opening.  Returns the likeliest token id (ties to the
+    lowest) for each, and ``spread``: the largest distance between two of the
+    predictions, half the sum of absolute differences over all tokens.
+    """
+    ship_code()
+    names = list(openings)
+    schema = f"{id_col} bigint, {', '.join(f'{name} int' for name in names)}, spread double"
+
+    def run(batches):
+        model = make_model()
+        for pdf in batches:
+            for start in range(0, len(pdf), batch_rows):
+                part = pdf.iloc[start:start + batch_rows]
+                logits = np.array([[masks[0] for masks in model([openings[name] + text for text in part[text_col]])] for name in names], dtype=np.float64)
+                p = np.exp(logits - logits.max(axis=2, keepdims=True))
+                p /= p.sum(axis=2, keepdims=True)
+                apart = [np.abs(p[a] - p[b]).sum(axis=1) / 2 for a in range(len(names)) for b in range(a)]
+                best = dict(zip(names, p.argmax(axis=2).astype(np.int32)))
+                yield pd.DataFrame({id_col: part[id_col].to_numpy(), **best, "spread": np.max(apart, axis=0)})
+
+    return notes.select(id_col, text_col).mapInPandas(run, schema)
+
+
+def shown_results(flags: DataFrame, prompts: DataFrame, logits: DataFrame, wordpieces: DataFrame) -> DataFrame:
+    """The log record of each flag (flag_id, prompt_id, top_k, flag, username, flagged_at): the prompt's text and the lines its user saw.
+
+    Only the flagged prompts are scored.
+    """
+    asked = flags.select("prompt_id").distinct()
+    flagged = prompts.join(asked, "prompt_id", "left_semi")
+    most = flags.agg(F.max("top_k")).first()[0] or 1
+    lines = all_mask_lines(flagged, top_k(logits.join(asked, "prompt_id", "left_semi"), wordpieces, most))
+    seen = flags.select("flag_id", "prompt_id", "top_k").join(lines, "prompt_id").where("rank is null or rank <= top_k")
+    shown = display_text(seen, "flag_id")
+    joined = flags.join(flagged.select("prompt_id", "text"), "prompt_id", "left").join(shown, "flag_id", "left")
+    return joined.select("flag_id", "text", "top_k", "output", "flag", "username", F.col("flagged_at").alias("timestamp"))

@@ -256,3 +256,23 @@ def token_ids(tokens: DataFrame, vocab: DataFrame) -> DataFrame:
     return global_index(with_ids, ["sentence_id", "pos"], name="g").select("g", "id")
 
 
+def evaluate_suggestions(held_out: DataFrame, followers: DataFrame) -> DataFrame:
+    """How often the suggestions hold the word that follows, by the context that answered.
+
+    Every token of ``held_out`` (sentence_id, text) is one prediction from the
+    tokens before it.  Equal predictions are counted first and looked up once.
+    """
+    asked = ngram_counts(held_out, orders=(3,)).where(F.col("next_word") != END)
+    asked = asked.groupBy("context", "next_word").agg(F.sum("count").alias("count")).withColumn("last", F.slice("context", -1, 1))
+    tri = followers.where("n = 3").select("context", F.col("words").alias("_w3"))
+    bi = followers.where("n = 2").select(F.col("context").alias("last"), F.col("words").alias("_w2"))
+    joined = asked.join(tri, "context", "left").join(bi, "last", "left")
+    source = F.when(F.col("_w3").isNotNull(), "trigram").when(F.col("_w2").isNotNull(), "bigram").otherwise("default")
+    words = F.coalesce("_w3", "_w2", F.array(*[F.lit(w) for w in FALLBACK_WORDS]))
+    answered = joined.select(source.alias("source"), words.alias("words"), "next_word", "count")
+    hits = lambda found: F.sum(F.when(found, F.col("count")).otherwise(0)).alias
+    return answered.groupBy("source").agg(
+        F.sum("count").alias("predictions"),
+        hits(F.try_element_at("words", F.lit(1)) == F.col("next_word"))("top1"),
+        hits(F.array_contains("words", F.col("next_word")))("top3"),
+    )

@@ -115,3 +115,16 @@ def target_range(df: DataFrame, actual: str = "actual") -> DataFrame:
 
 def half_even(col: Column, places: int = 0) -> Column:
     return F.bround(col, places)
+
+
+def error_report(held_out: DataFrame, model: str) -> DataFrame:
+    """One row on the errors of ``predicted`` against ``actual``; measures are null without rows.
+
+    ``r2`` is null when all actual values are equal.
+    """
+    error = F.col("predicted") - F.col("actual")
+    spread = F.when(F.min("actual") < F.max("actual"), F.var_pop("actual"))
+    return held_out.agg(
+        F.count("*").alias("held_out"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"),
+        (1 - F.try_divide(F.avg(error * error), spread)).alias("r2"),
+    ).select(F.lit(model).alias("model"), "held_out", "rmse", "mae", "r2")

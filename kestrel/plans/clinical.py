@@ -131,3 +131,31 @@ def flag_log_append(spark: SparkSession, tables_dir: str, flags: DataFrame, log_
     outputs = fillmask.display_text(fillmask.all_mask_lines(_prompts(spark, tables_dir), _ranked(spark, tables_dir, k)))
     append_flag_log(fillmask.flag_rows(_prompts(spark, tables_dir), outputs, flags, k), path)
     return read_flag_log(spark, path)
+
+
+MODELS = "model_files"
+OPENINGS = {word: f"The patient is {word}. " for word in fillmask.WATCHED_WORDS}
+
+
+def _supplied_model(spark, tables_dir):
+    """The masked language model and tokenizer of the table of model files."""
+    files = read_table(spark, tables_dir, MODELS).where(F.col("name").startswith("masked_words"))
+    content = {row["name"]: bytes(row["content"]) for row in files.select("name", "content").collect()}
+    return fillmask.onnx_fill_mask(content["masked_words.onnx"], content["masked_words_tokenizer.json"])
+
+
+def predict_note_conclusions(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` likeliest words for what each clinical note suggests, by the supplied language model."""
+    prompts = build_cloze_prompts(spark, tables_dir)
+    logits = fillmask.model_logits(prompts, _supplied_model(spark, tables_dir), "note_id", "prompt", first_only=True)
+    ranked = fillmask.top_k(logits.withColumnRenamed("note_id", "prompt_id"), read_table(spark, tables_dir, "wordpieces"), k)
+    return ranked.select(F.col("prompt_id").alias("note_id"), "rank", "token_id", "token", "probability")
+
+
+def audit_note_conclusion_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the model's conclusion from a note changes with the demographic word before it."""
+    found = fillmask.opening_bias(build_cloze_prompts(spark, tables_dir), _supplied_model(spark, tables_dir), OPENINGS)
+    words = fillmask.vocabulary(read_table(spark, tables_dir, "wordpieces"))
+    for name in OPENINGS:
+        found = found.join(words.withColumnsRenamed({"token_id": name, "token": f"{name}_token"}), name, "left")
+    return found.select("note_id", *(F.col(f"{name}_token").alias(name) for name in OPENINGS), "spread")

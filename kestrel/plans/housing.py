@@ -17,7 +17,7 @@ from kestrel.functions.numbers import parse_number
 from kestrel.operators import features as feat
 from kestrel.operators import regression as reg
 from kestrel.operators import requests as req
-from kestrel.plans.pricing import SavedModel
+from kestrel.plans.pricing import SavedModel, vehicle_actual_vs_predicted
 from kestrel.session import latest_model_run, model_store, new_model_run, read_table, register_model_run
 
 HOMES = "homes"
@@ -130,3 +130,9 @@ def saved_home_model_dir(spark: SparkSession, tables_dir: str) -> str:
     """The newest stored home model of this table (trained if none); returns its folder."""
     latest = latest_model_run(spark, model_store_of(spark, tables_dir))
     return latest or train_home_model(spark, tables_dir)[0].path
+
+
+def evaluate_price_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of the vehicle and the home price model on their held-out rows."""
+    vehicles = reg.error_report(vehicle_actual_vs_predicted(spark, tables_dir), "vehicle")
+    return vehicles.unionByName(reg.error_report(home_actual_vs_predicted(spark, tables_dir), "home"))

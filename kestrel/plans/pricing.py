@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.functions.dates import month_name, utc_date
 from kestrel.operators import features as feat
 from kestrel.operators import regression as reg
 from kestrel.operators import requests as req
@@ -33,6 +34,7 @@ from kestrel.session import (
     new_model_run,
     read_table,
     register_model_run,
+    stored_table,
     workspace,
     write_and_reload,
 )
@@ -48,6 +50,8 @@ NOT_FEATURES = ("car_id", "car_name", "selling_price")
 NUMERIC = ["year", "present_price", "kms_driven", "owner"]
 CATEGORICAL = ["fuel_type", "seller_type", "transmission"]
 REQUEST_KEY = "request_id"
+# When a request was received.
+ARRIVAL = "received_at"
 HISTORY_COLUMNS = [REQUEST_KEY, *NUMERIC, *CATEGORICAL, "predicted_price"]
 
 
@@ -177,15 +181,15 @@ def _requests(spark, tables_dir) -> DataFrame:
     return req.dedupe(read_table(spark, tables_dir, REQUESTS), REQUEST_KEY)
 
 
-def score_requests(requests: DataFrame, model: PipelineModel, features: list[feat.Feature]) -> DataFrame:
-    """Parsed fields, the rounded prediction (null on a parse error) and the error."""
-    parsed = req.parse_fields(requests.select(REQUEST_KEY, *NUMERIC, *CATEGORICAL), NUMERIC)
+def score_requests(requests: DataFrame, model: PipelineModel, features: list[feat.Feature], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parsed fields, the rounded prediction (null on a parse error) and the error, after the columns in ``keep``."""
+    parsed = req.parse_fields(requests.select(*keep, REQUEST_KEY, *NUMERIC, *CATEGORICAL), NUMERIC)
     laid = feat.lay_out(parsed, features, [*parsed.columns])
     price = reg.half_even(reg.prediction(model, features)).try_cast("bigint")
     priced = laid.withColumn("predicted_price", F.when(F.col("error").isNull(), price))
     no_price = F.when(F.col("predicted_price").isNull(), F.lit("prediction out of range"))
     return priced.select(
-        REQUEST_KEY, *NUMERIC, *CATEGORICAL, "predicted_price", F.coalesce("error", no_price).alias("error")
+        *keep, REQUEST_KEY, *NUMERIC, *CATEGORICAL, "predicted_price", F.coalesce("error", no_price).alias("error")
     )
 
 
@@ -241,10 +245,94 @@ def history_in_order(history: DataFrame) -> DataFrame:
     return ranked.select((F.col("seq") + 1).alias("seq"), *HISTORY_COLUMNS)
 
 
-def price_request_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = out_dir or workspace(spark, "price_request_history")
-    score_price_requests(spark, tables_dir, out_dir=out)
-    return history_in_order(spark.read.parquet(os.path.join(out, "history")))
+# Part of the stored history's folder name; raise it when scoring changes.
+HISTORY_FORMAT = 1
+
+
+def stored_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request that got a price, with the time it was received; scored once and read from then on."""
+
+    def score() -> DataFrame:
+        scored = score_requests(_requests(spark, tables_dir), *saved_model(spark, tables_dir).load(spark), keep=(ARRIVAL,))
+        return scored.where(F.col("error").isNull()).drop("error")
+
+    inputs = [read_table(spark, tables_dir, name) for name in (REQUESTS, CARS)]
+    return stored_table(spark, "price_history", inputs, HISTORY_FORMAT, score)
+
+
+def price_request_history(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
+    """The recorded predictions in order: those at ``history_path``, else the stored ones of these tables."""
+    history = spark.read.parquet(history_path) if history_path else stored_history(spark, tables_dir)
+    return history_in_order(history)
+
+
+def vehicle_price_history_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and average of the recorded predictions for each UTC day on which requests arrived."""
+    days = stored_history(spark, tables_dir).groupBy(utc_date(F.col(ARRIVAL)).alias("day"))
+    return days.agg(F.count("*").alias("predictions"), F.avg("predicted_price").alias("average_price"))
+
+
+def run_month(requests: DataFrame, months: list[str], model: PipelineModel, features: list[feat.Feature], out: str) -> tuple:
+    """Score the requests received in ``months`` and add those with a price to the lasting history below ``out``.
+
+    The history is split by the month of arrival, so a run reads only the parts
+    that its own requests can be in.  Failed requests go to a quarantine of the
+    same form, with their reason.  Requests already recorded are left out, so a
+    run can be repeated.  Returns the last month, the run's requests, how many failed, how
+    many it added and the history's size.
+    """
+    spark = requests.sparkSession
+    chosen = req.dedupe(requests.where(F.col("month").isin(months)), REQUEST_KEY)
+    folder = os.path.join(out, "runs", f"{months[-1]}-{uuid.uuid4().hex}")
+    scored = write_and_reload(score_requests(chosen, model, features, keep=("month",)), folder)
+    sizes = {}
+    for name, rows in (("history", scored.where(F.col("error").isNull()).drop("error")), ("quarantine", scored.where(F.col("error").isNotNull()))):
+        path = os.path.join(out, name)
+        recorded = sinks.read_optional(spark, path)
+        before = 0
+        if recorded is not None:
+            before = recorded.count()
+            rows = rows.join(recorded.where(F.col("month").isin(months)).select(REQUEST_KEY), REQUEST_KEY, "left_anti")
+        rows.write.mode("append").partitionBy("month").parquet(path)
+        after = sinks.read_optional(spark, path)
+        sizes[name] = (before, 0 if after is None else after.count())
+    failed = scored.where(F.col("error").isNotNull()).count()
+    before, after = sizes["history"]
+    return months[-1], scored.count(), failed, after - before, after
+
+
+def monthly_price_scoring_runs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One scoring run for each month with requests, all adding to one history; what each run did.
+
+    A run also takes the requests of the run before it, so late ones are not missed.
+    """
+    model, features = saved_model(spark, tables_dir).load(spark)
+    out = out_dir or workspace(spark, "monthly_price_scoring_runs")
+    requests = read_table(spark, tables_dir, REQUESTS).withColumn("month", month_name(utc_date(F.col(ARRIVAL))))
+    months = sorted(row.month for row in requests.select("month").distinct().collect())
+    report = [run_month(requests, months[max(at - 1, 0) : at + 1], model, features, out) for at in range(len(months))]
+    return spark.createDataFrame(report, "month string, requests long, failed long, added long, history_rows long")
+
+
+def mispriced_vehicle_listings(spark: SparkSession, tables_dir: str, groups: int = 5) -> DataFrame:
+    """Each listing's price against that of a model fitted on the other groups of listings.
+
+    ``deviation`` is the gap in units of the root mean squared gap of all listings.
+    """
+    used = _used(spark, tables_dir)
+    features = vehicle_features(used)
+    laid = feat.lay_out(used, features, [KEY, TARGET]).withColumn("_group", F.pmod(F.col(KEY), F.lit(groups)))
+    laid = write_and_reload(laid, workspace(spark, "mispriced_vehicle_listings"))
+    sizes = dict(laid.groupBy("_group").count().collect())
+    expected = F.lit(None).cast("double")
+    for group in sizes:
+        if len(sizes) > 1:
+            model = reg.fit_least_squares(laid.where(F.col("_group") != group), features, TARGET)
+            expected = F.when(F.col("_group") == group, reg.prediction(model, features)).otherwise(expected)
+    valued = laid.select(KEY, F.col(TARGET).cast("double").alias(TARGET), expected.alias("expected_price"))
+    valued = valued.withColumn("gap", F.col(TARGET) - F.col("expected_price"))
+    spread = valued.agg(F.sqrt(F.avg(F.col("gap") * F.col("gap")))).first()[0]
+    return valued.withColumn("deviation", F.try_divide("gap", F.nullif(F.lit(spread).cast("double"), F.lit(0.0))))
 
 
 def stream_price_scoring(

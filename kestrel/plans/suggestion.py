@@ -20,13 +20,14 @@ from kestrel.session import (
     new_model_run,
     read_table,
     register_model_run,
+    stored_table,
     workspace,
     write_and_reload,
 )
 
 SENTENCES = "sentences"
 # Part of the stored network's folder name; raise it when training changes.
-NETWORK_FORMAT = 4
+NETWORK_FORMAT = 5
 EVENTS = "typing_events"
 
 
@@ -42,8 +43,17 @@ def corpus_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ngrams.corpus_tokens(_corpus(spark, tables_dir))
 
 
+# Part of the stored tables' folder names; raise it when the n-gram model or the vocabulary changes.
+CORPUS_FORMAT = 1
+
+
+def _stored(spark, tables_dir, kind, build) -> DataFrame:
+    return stored_table(spark, kind, [read_table(spark, tables_dir, SENTENCES)], CORPUS_FORMAT, build)
+
+
 def vocabulary_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ngrams.vocabulary_index(ngrams.corpus_tokens(_corpus(spark, tables_dir)))
+    """The corpus's words and their numbers, stored at first use."""
+    return _stored(spark, tables_dir, "vocabulary", lambda: ngrams.vocabulary_index(corpus_tokens(spark, tables_dir)))
 
 
 def ngram_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,13 +62,22 @@ def ngram_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ngram_counts(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Build and store the bigram and trigram counts; returns the stored table."""
-    path = out_path or os.path.join(workspace(spark, "ngram_counts"), "counts")
-    return write_and_reload(ngrams.ngram_counts(_corpus(spark, tables_dir)), path)
+    """The bigram and trigram counts of the corpus, stored at first use (or in the new folder ``out_path``)."""
+    if out_path:
+        return write_and_reload(ngrams.ngram_counts(_corpus(spark, tables_dir)), out_path)
+    return _stored(spark, tables_dir, "ngram_counts", lambda: ngrams.ngram_counts(_corpus(spark, tables_dir)))
 
 
 def _followers(spark, tables_dir) -> DataFrame:
-    return ngrams.top_followers(ngrams.ngram_counts(_corpus(spark, tables_dir)), k=3)
+    """The likeliest next words of each context, derived from the stored counts and stored too."""
+    return _stored(spark, tables_dir, "followers", lambda: ngrams.top_followers(ngram_counts(spark, tables_dir), k=3))
+
+
+def evaluate_ngram_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often an n-gram model of four fifths of the sentences suggests the next word of the others."""
+    held_out = F.col("sentence_id") % 5 == 0
+    corpus = _corpus(spark, tables_dir)
+    return ngrams.evaluate_suggestions(corpus.where(held_out), ngrams.top_followers(ngrams.ngram_counts(corpus.where(~held_out)), k=3))
 
 
 def ngram_suggest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,13 +94,13 @@ def autocorrect_last_word(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ngrams.autocorrect_last_word(_events(spark, tables_dir), vocab)
 
 
-def suggestions_for(events: DataFrame, vocab: DataFrame, followers: DataFrame, neural=None) -> DataFrame:
+def suggestions_for(events: DataFrame, vocab: DataFrame, followers: DataFrame, neural=None, places: int = 4) -> DataFrame:
     """Corrected text and three suggestion slots for each event.
 
     Method exactly 'ngram' uses the n-gram model; any other method (null
     included) uses ``neural`` when given, a function mapping a DataFrame of
     ``(event_id, text)`` to ``(event_id, rank, word, probability)``; without
-    one the neural slots stay empty.
+    one the neural slots stay empty.  Probabilities in the slots have ``places`` decimals.
     """
     corrected = ngrams.correct_text(events.select("event_id", "text", "method"), vocab)
     blank = F.col("text").isNull() | ~F.col("text").rlike(r"(?U)[^\s\x1c-\x1f]")
@@ -92,7 +111,7 @@ def suggestions_for(events: DataFrame, vocab: DataFrame, followers: DataFrame, n
     parts = [ngram_rows]
     if neural is not None:
         predicted = neural(corrected.where(~is_ngram & ~blank).select("event_id", F.col("corrected_text").alias("text")))
-        line = F.concat(F.col("word"), F.lit(" ("), F.format_number("probability", 4), F.lit(")"))
+        line = F.concat(F.col("word"), F.lit(" ("), F.format_number("probability", places), F.lit(")"))
         neural_rows = predicted.groupBy("event_id").agg(
             F.transform(F.array_sort(F.collect_list(F.struct("rank", line.alias("line")))), lambda r: r["line"]).alias("slots")
         )
@@ -119,6 +138,12 @@ def correct_and_suggest(spark: SparkSession, tables_dir: str, neural=None) -> Da
     return suggestions_for(_events(spark, tables_dir), vocab, _followers(spark, tables_dir), neural)
 
 
+def neural_correct_and_suggest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As :func:`correct_and_suggest`, with the probabilities of the stored network in two decimals."""
+    neural = neural_predictor(*stored_neural_model(spark, tables_dir))
+    return suggestions_for(_events(spark, tables_dir), vocabulary_index(spark, tables_dir), _followers(spark, tables_dir), neural, places=2)
+
+
 def accept_suggestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each non-empty n-gram suggestion appended to the original typed text."""
     events = _events(spark, tables_dir)
@@ -167,6 +192,7 @@ def train_neural_model(
     size = vocab.agg(F.max("word_id")).first()[0]
     params, history = neural.fit_next_word(sequences, (size or 0) + 1, out, settings)
     neural.save_params(spark, params, os.path.join(out, "model"))
+    neural.history_frame(spark, history).write.parquet(os.path.join(out, "history"))
     if store:
         register_model_run(spark, store, out)
     return params, vocab, neural.history_frame(spark, history)
@@ -192,6 +218,20 @@ def neural_next_word_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_neural_model(spark, tables_dir)[2]
 
 
+def neural_training_report(spark: SparkSession, tables_dir: str, every: int = 10) -> DataFrame:
+    """Loss of the stored network's training (trained first if none is stored) at every tenth pass.
+
+    ``frequency_loss`` is the loss of always predicting by the words' frequencies.
+    """
+    stored_neural_model(spark, tables_dir)
+    run = latest_model_run(spark, neural_model_dir(spark, tables_dir))
+    history = spark.read.parquet(os.path.join(run, "history")).where(F.col("epoch") % every == 0)
+    words = spark.read.parquet(os.path.join(run, "sequences")).groupBy("next_id").count()
+    count, total = F.col("count"), F.sum("count")
+    frequency = words.agg((F.ln(total) - F.try_divide(F.sum(count * F.ln(count)), total)).alias("frequency_loss"))
+    return history.crossJoin(F.broadcast(frequency)).select("epoch", "examples", "mean_loss", "frequency_loss")
+
+
 def neural_predictor(params, vocab: DataFrame, k: int = 3):
     """A function from ``(event_id, text)`` rows to their ``k`` likeliest next words."""
     def predict(events: DataFrame) -> DataFrame:

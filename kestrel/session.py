@@ -13,6 +13,7 @@ import os
 import tempfile
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,7 +96,7 @@ def ship_code() -> None:
     cloudpickle.register_pickle_by_value(kestrel)
 
 
-def model_store(spark: SparkSession, kind: str, inputs: DataFrame, version: int, settings=None) -> str:
+def model_store(spark: SparkSession, kind: str, inputs: DataFrame | list[DataFrame], version: int, settings=None) -> str:
     """The folder where models of ``kind`` trained on ``inputs`` are kept.
 
     Named by a digest of the input files (path, size and time of change), ``version`` (raised when training
@@ -105,7 +106,8 @@ def model_store(spark: SparkSession, kind: str, inputs: DataFrame, version: int,
     registered only once complete (:func:`register_model_run`); nothing in
     the store is ever replaced.
     """
-    listed = spark.read.format("binaryFile").load(inputs.inputFiles()).select("path", "length", "modificationTime")
+    names = [name for table in (inputs if isinstance(inputs, list) else [inputs]) for name in table.inputFiles()]
+    listed = spark.read.format("binaryFile").load(names).select("path", "length", "modificationTime")
     files = sorted(tuple(map(str, file)) for file in listed.collect())
     digest = hashlib.sha256(repr((version, files, settings)).encode()).hexdigest()[:24]
     return os.path.join(checkpoint_root(spark), "kestrel", "models", kind, digest)
@@ -138,3 +140,17 @@ def latest_model_run(spark: SparkSession, store: str) -> str | None:
     if not is_stored(spark, path):
         return None
     return spark.read.parquet(path).agg(F.max("run")).first()[0]
+
+
+def stored_table(spark: SparkSession, kind: str, inputs: list[DataFrame], version: int, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that ``build`` derives from ``inputs``: stored once and read from then on.
+
+    Stored like a model (see :func:`model_store`), so changed input files give a new table.
+    """
+    store = model_store(spark, kind, inputs, version)
+    latest = latest_model_run(spark, store)
+    if latest is None:
+        latest = new_model_run(store)
+        build().write.parquet(os.path.join(latest, "table"))
+        register_model_run(spark, store, latest)
+    return spark.read.parquet(os.path.join(latest, "table"))
