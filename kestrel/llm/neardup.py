@@ -10,9 +10,15 @@ Steps:
 3. A bucket's members are compared with one pivot, not with each other.
    Signatures sort out hopeless pairs, full sets decide the others.
 4. Confirmed links give connected components.  Where a bucket still holds
-   several components, a random member of it is the next pivot, and in the end
-   all its pairs across components are compared, so no link between components
-   is missed that a bucket shows.
+   several components, another member P is its pivot.  Near copies of one text often
+   resemble it but not each other, so comparing all of them would be in vain.
+   Instead each member is described by its differences from P: the shingles that only
+   one of both has.  Similar members that P does not connect must share many of
+   these (see :func:`shared_differences`), so they meet in finer buckets, made of
+   P and one difference.
+5. Finer buckets with several components get a pivot too, and in the end all
+   their pairs across components are compared.  So no link between components is
+   missed that a bucket of step 2 shows.
 
 Texts without words (null, empty, blank) have no set and are linked with nothing.
 """
@@ -40,7 +46,8 @@ BAND_ROWS = 6
 MISSED = 1 / 86_000
 # A pair goes on to the comparison of full sets unless its signatures agree this much less than asked.
 SIGNATURE_SLACK = 0.17
-PIVOT_ROUNDS = 2
+# Members are sorted by how far they are from a pivot, in units of the distance up to which they are similar to it.
+DISTANCES = np.array([-1, 1, 1.5, 2, 3, 4, 6, 8, 12])
 
 
 class Clusters(NamedTuple):
@@ -125,28 +132,103 @@ def cluster(docs: DataFrame, key: str = "doc_id", percent: int = PERCENT) -> Clu
     texts = write_and_reload(rows.select("_row", "text").join(members, "_row").drop("_row"), f"{folder}/texts")
 
     pairs = shared.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    links = write_and_reload(confirm(pairs, texts, percent), f"{folder}/links-0")
-    found = components(links)
-    for turn in range(1, PIVOT_ROUNDS + 1):
-        label = F.coalesce("component", "node").alias("label")
-        marked = shared.select("bucket", "node").join(found, "node", "left").select("bucket", "node", label)
-        place = F.struct(F.xxhash64("node", "bucket").alias("order"), "node", "label")
-        pivots = marked.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min(place).alias("pivot"))
-        marked = marked.join(pivots.where("low < high").select("bucket", "pivot"), "bucket")
-        if turn < PIVOT_ROUNDS:
-            pairs = marked.where("label != pivot.label").select(F.col("pivot.node").alias("a"), F.col("node").alias("b"))
-        else:
-            other = marked.select("bucket", F.col("node").alias("b"), F.col("label").alias("other"))
-            pairs = marked.join(other, "bucket").where("node < b and label != other").select(F.col("node").alias("a"), "b")
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        new = write_and_reload(confirm(pairs, texts, percent), f"{folder}/links-{turn}")
-        if not new.isEmpty():
-            stars = found.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
-            found = components(stars.union(new))
+    found = components(write_and_reload(confirm(pairs, texts, percent), f"{folder}/links-0"))
+
+    apart = _split_buckets(shared, found).where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+    compared = write_and_reload(differences(apart, texts, percent), f"{folder}/differences")
+    found = _with_links(found, compared.where("alike").select("a", "b"))
+    finer = write_and_reload(compared.select(F.explode("buckets").alias("bucket"), F.col("b").alias("node")), f"{folder}/finer")
+
+    apart = _split_buckets(finer, found).where("label != pivot_label")
+    new = write_and_reload(confirm(_ordered(apart, "pivot", "node"), texts, percent), f"{folder}/links-1")
+    found = _with_links(found, new)
+    apart = _split_buckets(finer, found)
+    other = apart.select("bucket", F.col("node").alias("other"), F.col("label").alias("other_label"))
+    apart = apart.join(other, "bucket").where("node < other and label != other_label")
+    new = write_and_reload(confirm(_ordered(apart, "node", "other"), texts, percent), f"{folder}/links-2")
+    found = _with_links(found, new)
     classes = classes.drop("_signature", "_bands").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     return Clusters(rows.drop("_signature", "_bands"), classes)
 
 
+def _ordered(rows: DataFrame, one: str, two: str) -> DataFrame:
+    return rows.select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b")).distinct()
+
+
+def _with_links(found: DataFrame, new: DataFrame) -> DataFrame:
+    """Components after adding the links ``new`` to those ``found``."""
+    if new.isEmpty():
+        return found
+    return components(found.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b")).union(new))
+
+
+def _split_buckets(buckets: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows of the buckets that hold several components (label), each with its bucket's pivot.
+
+    Pivots are drawn in one order for all buckets, so crowded buckets of the same members mostly share theirs.
+    """
+    label = F.coalesce("component", "node").alias("label")
+    marked = buckets.select("bucket", "node").join(found, "node", "left").select("bucket", "node", label)
+    place = F.struct(F.xxhash64("node").alias("order"), "node", "label")
+    pivots = marked.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min(place).alias("first"))
+    pivots = pivots.where("low < high").select("bucket", F.col("first.node").alias("pivot"), F.col("first.label").alias("pivot_label"))
+    return marked.join(pivots, "bucket")
+
+
+def shared_differences(pivot: np.ndarray, member: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of which two members have one in common if they are similar and the pivot does not connect them.
+
+    Let D be a member's differences from the pivot, S its set and w = |D| - c|S|, with
+    c = (100 - percent) / (100 + percent).  Two members are similar if they share
+    at least half of w1 + w2 differences.  That is never more than 0 if both are similar to the
+    pivot, which connects them then.  Else, of two sets that share n elements, the
+    first |D| - n + 1 elements in any fixed order have one in common.  The order starts
+    with what a member has added, which few others share.  As n hangs on the other member,
+    there are keys for each range of w that it may have.
+    """
+    added, removed = np.setdiff1d(member, pivot, assume_unique=True), np.setdiff1d(pivot, member, assume_unique=True)
+    found = np.concatenate([added, removed])
+    c = (100 - percent) / (100 + percent)
+    own = len(found) - c * len(member)
+    ranges = DISTANCES * c * len(pivot)
+    mine = max(int(np.searchsorted(ranges, own, side="left")) - 1, 0)
+    keys = []
+    for other, least in enumerate(ranges):
+        if mine == other == 0:
+            continue
+        shared = max(1, int(np.ceil((own + least) / 2 - 1e-6)))
+        pair = np.uint64(min(mine, other) * len(ranges) + max(mine, other) + 1)
+        keys.append(words.mix(found[: max(len(found) - shared + 1, 0)] + words.mix(np.array([pair]))))
+    return np.concatenate(keys)
+
+
+def differences(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Whether the pairs of a pivot ``a`` and a node ``b`` are similar (alike), and the finer buckets of ``b``."""
+    ship_code()
+
+    def compare(batches):
+        for batch in batches:
+            for at in range(len(batch)):
+                one = batch.slice(at, 1)
+                x, y = (_shingles(one.column(k)) for k in (2, 3))
+                of_pivot = words.mix(one.column(0).to_numpy().astype(np.uint64))
+                buckets = words.mix(shared_differences(x, y, percent) + of_pivot).view(np.int64)
+                yield pa.RecordBatch.from_arrays([*one.columns[:2], pa.array([_similar(x, y, percent)]), pa.array([buckets], pa.list_(pa.int64()))], ["a", "b", "alike", "buckets"])
+
+    for side in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")), side)
+    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, alike boolean, buckets array<long>")
+
+
+def _shingles(text: pa.Array) -> np.ndarray:
+    return words.shingle_sets(*words.word_hashes(*words.buffer(text)), SHINGLE_WORDS)[0]
+
+
+def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
 def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of nodes whose full shingle sets overlap by ``percent`` or more."""
     ship_code()
@@ -163,9 +245,7 @@ def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             kept = []
             for at in range(len(batch)):
                 one = batch.slice(at, 1)
-                x, y = (words.shingle_sets(*words.word_hashes(*words.buffer(one.column(k))), SHINGLE_WORDS)[0] for k in (2, 3))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                kept.append(100 * both >= percent * (len(x) + len(y) - both))
+                kept.append(_similar(_shingles(one.column(2)), _shingles(one.column(3)), percent))
             yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
 
     for column, check in (("_signature", promising), ("text", alike)):

@@ -25,7 +25,16 @@ NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15
-_powers: dict[str, np.ndarray] = {}
+
+
+class _Tables(dict):
+    """Tables that each process makes for itself: copies sent to workers are empty."""
+
+    def __reduce__(self):
+        return _Tables, ()
+
+
+_powers = _Tables()
 
 
 def mix(x: np.ndarray) -> np.ndarray:

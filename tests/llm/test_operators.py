@@ -23,6 +23,47 @@ def shingles(text):
     return {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
 
 
+def near_copies(rng, base, most):
+    """A made-up text with up to ``most`` words changed, a few of them in the same way each time, or with its end cut off."""
+    copy = base[:]
+    for _ in range(rng.randrange(most + 1)):
+        at = rng.randrange(len(base))
+        copy[at] = f"w{at}" if rng.random() < 0.3 else f"x{rng.random()}"
+    return copy[: len(copy) - rng.choice([0, 0, 0, 10, 30])]
+
+
+def test_differences_find_every_similar_pair():
+    rng = random.Random(7)
+    base = [f"b{i}" for i in range(150)]
+    texts = [near_copies(rng, base, 6) for _ in range(250)]
+    sets = words.shingle_sets(*words.word_hashes(*words.buffer(pa.array([" ".join(t) for t in texts]))), 5)
+    for percent in (80, 85):
+        for pivot in sets[:3]:
+            near = [neardup._similar(pivot, s, percent) for s in sets]
+            keys = [set(neardup.shared_differences(pivot, s, percent).tolist()) for s in sets]
+            for i, j in ((i, j) for i in range(len(sets)) for j in range(i)):
+                if not (near[i] and near[j]) and neardup._similar(sets[i], sets[j], percent):
+                    assert keys[i] & keys[j] or not len(np.setxor1d(sets[i], pivot)) or not len(np.setxor1d(sets[j], pivot))
+
+
+def test_shipped_functions_stay_small_after_a_fit():
+    from pyspark import cloudpickle
+
+    words.word_hashes(np.frombuffer(b"one two", np.uint8), np.array([0, 7]))
+    neardup.ship_code()
+    assert len(words._powers) and len(cloudpickle.dumps(words.word_hashes)) < 100_000
+
+
+def test_many_near_copies_equal_brute_force(spark):
+    rng = random.Random(8)
+    base = [f"b{i}" for i in range(150)]
+    texts = [" ".join(near_copies(rng, base, 5)) for _ in range(300)]
+    sets = [shingles(t) for t in texts]
+    links = [(i, j) for i in range(len(sets)) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
+    got = {r.doc_id: r.component_id for r in neardup.memberships(spark.createDataFrame([(i, t, None, "x") for i, t in enumerate(texts)], DOCS)).collect()}
+    assert [got[i] for i in range(len(texts))] == smallest_reachable(len(texts), links)
+
+
 def smallest_reachable(n, links):
     label = list(range(n))
     while True:
