@@ -37,6 +37,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 from kestrel.llm import words
 from kestrel.llm.columns import filtered
 from kestrel.llm.components import components
+from kestrel.llm.counted import join_counted
 from kestrel.session import ship_code, workspace, write_and_reload
 
 SHINGLE_WORDS = 5
@@ -47,7 +48,7 @@ MISSED = 1 / 86_000
 # A pair goes on to the comparison of full sets unless its signatures agree this much less than asked.
 SIGNATURE_SLACK = 0.17
 # Members are sorted by how far they are from a pivot, in units of the distance up to which they are similar to it.
-DISTANCES = np.array([-1, 1, 1.5, 2, 3, 4, 6, 8, 12])
+DISTANCES = np.concatenate([[-1], np.arange(1, 30, 0.25)])
 
 
 class Clusters(NamedTuple):
@@ -137,7 +138,7 @@ def cluster(docs: DataFrame, key: str = "doc_id", percent: int = PERCENT) -> Clu
     apart = _split_buckets(shared, found).where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     compared = write_and_reload(differences(apart, texts, percent), f"{folder}/differences")
     found = _with_links(found, compared.where("alike").select("a", "b"))
-    finer = write_and_reload(compared.select(F.explode("buckets").alias("bucket"), F.col("b").alias("node")), f"{folder}/finer")
+    finer = write_and_reload(finer_buckets(compared, percent, folder), f"{folder}/finer")
 
     apart = _split_buckets(finer, found).where("label != pivot_label")
     new = write_and_reload(confirm(_ordered(apart, "pivot", "node"), texts, percent), f"{folder}/links-1")
@@ -175,49 +176,74 @@ def _split_buckets(buckets: DataFrame, found: DataFrame) -> DataFrame:
     return marked.join(pivots, "bucket")
 
 
-def shared_differences(pivot: np.ndarray, member: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two members have one in common if they are similar and the pivot does not connect them.
-
-    Let D be a member's differences from the pivot, S its set and w = |D| - c|S|, with
-    c = (100 - percent) / (100 + percent).  Two members are similar if they share
-    at least half of w1 + w2 differences.  That is never more than 0 if both are similar to the
-    pivot, which connects them then.  Else, of two sets that share n elements, the
-    first |D| - n + 1 elements in any fixed order have one in common.  The order starts
-    with what a member has added, which few others share.  As n hangs on the other member,
-    there are keys for each range of w that it may have.
-    """
-    added, removed = np.setdiff1d(member, pivot, assume_unique=True), np.setdiff1d(pivot, member, assume_unique=True)
-    found = np.concatenate([added, removed])
-    c = (100 - percent) / (100 + percent)
-    own = len(found) - c * len(member)
-    ranges = DISTANCES * c * len(pivot)
-    mine = max(int(np.searchsorted(ranges, own, side="left")) - 1, 0)
-    keys = []
-    for other, least in enumerate(ranges):
-        if mine == other == 0:
-            continue
-        shared = max(1, int(np.ceil((own + least) / 2 - 1e-6)))
-        pair = np.uint64(min(mine, other) * len(ranges) + max(mine, other) + 1)
-        keys.append(words.mix(found[: max(len(found) - shared + 1, 0)] + words.mix(np.array([pair]))))
-    return np.concatenate(keys)
-
-
 def differences(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Whether the pairs of a pivot ``a`` and a node ``b`` are similar (alike), and the finer buckets of ``b``."""
+    """Compare each pivot ``a`` with a node ``b``: whether they are similar (alike), set sizes, and hashes of the differences."""
     ship_code()
+    names = ["a", "b", "alike", "size_a", "size_b", "found"]
 
     def compare(batches):
         for batch in batches:
             for at in range(len(batch)):
                 one = batch.slice(at, 1)
                 x, y = (_shingles(one.column(k)) for k in (2, 3))
-                of_pivot = words.mix(one.column(0).to_numpy().astype(np.uint64))
-                buckets = words.mix(shared_differences(x, y, percent) + of_pivot).view(np.int64)
-                yield pa.RecordBatch.from_arrays([*one.columns[:2], pa.array([_similar(x, y, percent)]), pa.array([buckets], pa.list_(pa.int64()))], ["a", "b", "alike", "buckets"])
+                # Elements of different pivots are different ones.
+                found = words.mix(np.setxor1d(x, y, assume_unique=True) + words.mix(one.column(0).to_numpy().astype(np.uint64)))
+                facts = [pa.array([v]) for v in (_similar(x, y, percent), len(x), len(y))]
+                yield pa.RecordBatch.from_arrays([*one.columns[:2], *facts, pa.array([found.view(np.int64)], pa.list_(pa.int64()))], names)
 
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")), side)
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, alike boolean, buckets array<long>")
+    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, alike boolean, size_a long, size_b long, found array<long>")
+
+
+def shared_differences(found: np.ndarray, uses: np.ndarray, size: int, pivot_size: int, percent: int) -> np.ndarray:
+    """Keys of which two members have one in common if they are similar and the pivot does not connect them.
+
+    Let D be a member's differences from the pivot (``found``), S its set and w = |D| - c|S|,
+    with c = (100 - percent) / (100 + percent).  Two members are similar if they share
+    at least half of w1 + w2 differences.  That is never more than 0 if both are similar to the
+    pivot, which connects them then.  Else, of two sets that share n elements, the
+    first |D| - n + 1 elements in any common order have one in common.  The order
+    starts with what the fewest members have (``uses``).  As n hangs on the other
+    member, there are keys for each range of w that it may have.
+    """
+    order = np.lexsort((found, uses))
+    found, uses = found[order], uses[order]
+    c = (100 - percent) / (100 + percent)
+    own = len(found) - c * size
+    ranges = DISTANCES * c * pivot_size
+    mine = max(int(np.searchsorted(ranges, own, side="left")) - 1, 0)
+    shared = np.maximum(1, np.ceil((own + ranges) / 2 - 1e-6))
+    first = len(found) - shared + 1
+    if mine == 0:
+        first[0] = 0
+    # What no other member has needs no key.
+    common = np.flatnonzero(uses > 1)
+    at, other = np.nonzero(common[:, None] < first)
+    pair = np.minimum(mine, other) * len(ranges) + np.maximum(mine, other) + 1
+    return words.mix(found[common[at]] + words.mix(pair.astype(np.uint64)))
+
+
+def finer_buckets(compared: DataFrame, percent: int, folder: str) -> DataFrame:
+    """``bucket`` and ``node`` for the keys (see :func:`shared_differences`) of each node that was compared with a pivot."""
+    elements = compared.select("a", "b", "size_a", "size_b", F.explode("found").alias("element"))
+    counts = elements.groupBy("element").agg(F.count("*").alias("uses")).withColumn("n", F.col("uses"))
+    counts = write_and_reload(counts.where("uses > 1"), f"{folder}/counts")
+    # An element of one member only has no row in the counts.
+    common = join_counted(elements, counts, "element").groupBy("a", "b").agg(F.collect_list("element").alias("common"), F.collect_list("n").alias("uses"))
+    rows = compared.join(common, ["a", "b"]).select("b", "size_a", "size_b", "found", "common", "uses")
+
+    def tasks(batches):
+        for batch in batches:
+            for node, size_a, size_b, found, common, uses in zip(*(column.to_pylist() for column in batch.columns)):
+                found, common = np.array(found, np.int64), np.array(common, np.int64)
+                found.sort()
+                number = np.ones(len(found), np.int64)
+                number[np.searchsorted(found, common)] = uses
+                keys = shared_differences(found.view(np.uint64), number, size_b, size_a, percent)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), node, np.int64))], ["bucket", "node"])
+
+    return rows.mapInArrow(tasks, "bucket long, node long").distinct()
 
 
 def _shingles(text: pa.Array) -> np.ndarray:

@@ -40,10 +40,12 @@ def test_differences_find_every_similar_pair():
     for percent in (80, 85):
         for pivot in sets[:3]:
             near = [neardup._similar(pivot, s, percent) for s in sets]
-            keys = [set(neardup.shared_differences(pivot, s, percent).tolist()) for s in sets]
+            apart = [np.setxor1d(pivot, s) for s in sets]
+            uses = dict(zip(*np.unique(np.concatenate(apart), return_counts=True)))
+            keys = [set(neardup.shared_differences(d, np.array([uses[x] for x in d.tolist()], int), len(s), len(pivot), percent).tolist()) for d, s in zip(apart, sets)]
             for i, j in ((i, j) for i in range(len(sets)) for j in range(i)):
                 if not (near[i] and near[j]) and neardup._similar(sets[i], sets[j], percent):
-                    assert keys[i] & keys[j] or not len(np.setxor1d(sets[i], pivot)) or not len(np.setxor1d(sets[j], pivot))
+                    assert keys[i] & keys[j] or not len(apart[i]) or not len(apart[j])
 
 
 def test_shipped_functions_stay_small_after_a_fit():
