@@ -82,3 +82,13 @@ UNION ALL SELECT 'category_sales', category, NULL, sales FROM cat
 UNION ALL SELECT 'category_profit', category, NULL, profit FROM cat
 UNION ALL SELECT 'subcategory_profit', sub_category, NULL, profit FROM sub
 """
+
+MONTHLY_SALES_REVISIONS_SQL = _over_cleaned(
+    """, arrived AS (
+  SELECT strftime(order_date, '%Y-%m') AS month, strftime(loaded_at AT TIME ZONE 'UTC', '%Y-%m') AS loaded_month,
+         count(*) AS lines, sum(sales) AS sales
+  FROM cleaned GROUP BY 1, 2)
+SELECT *, sum(sales) OVER (PARTITION BY month ORDER BY loaded_month) AS known_sales,
+       sum(sales) OVER (PARTITION BY month ORDER BY loaded_month) / nullif(sum(sales) OVER (PARTITION BY month), 0) AS known_share
+FROM arrived"""
+)

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators import sales
-from kestrel.session import workspace
+from kestrel.session import read_table, workspace
 from kestrel.sources.streams import table_stream
 from kestrel.streaming import sinks
 
@@ -44,4 +44,6 @@ def stream_monthly_sales(
         sinks.write_version(totals.coalesce(1), path, batch_id)
 
     sinks.for_each_batch(sales.monthly_sales(cleaned), publish, os.path.join(out, "checkpoint"), "complete")
-    return sinks.read_latest(spark, path)
+    stored = sinks.read_latest(spark, path)
+    # No order has come in yet.
+    return sales.monthly_sales(sales.clean_orders(read_table(spark, tables_dir, ORDERS).limit(0))) if stored is None else stored
