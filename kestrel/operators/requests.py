@@ -86,16 +86,23 @@ def _whole(col: Column) -> Column:
     return col == F.floor(col)
 
 
+def _decimals(text: Column, most: int) -> Column:
+    """Whether a form number of any size has at most ``most`` decimals, from its digits and exponent."""
+    part = lambda k: F.regexp_extract(text, r"^-?([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?$", k)
+    exponent = F.coalesce(F.nullif(part(3), F.lit("")).try_cast("decimal(38,0)"), F.lit(0))
+    digits = F.concat(part(1), part(2))
+    kept = F.regexp_replace(digits, "0+$", "")
+    return text.rlike(FORM_NUMBER) & ((kept == "") | (F.length(part(2)) - exponent - (F.length(digits) - F.length(kept)) <= most))
+
+
 def vehicle_form_rules(requests: DataFrame, key: str = "request_id") -> DataFrame:
     """The vehicle form's rules per request: ``valid`` and the ``failed`` fields in column order."""
     year = _form_number(F.col("year"))
-    price = _form_number(F.col("present_price"))
-    kms = _form_number(F.col("kms_driven"))
     owner = _form_number(F.col("owner"))
     ok = {
         "year": year.isNotNull() & _whole(year) & year.between(*YEAR_RANGE),
-        "present_price": price.isNotNull() & _whole(price * F.lit(100)),
-        "kms_driven": kms.isNotNull() & _whole(kms),
+        "present_price": _decimals(F.col("present_price"), 2),
+        "kms_driven": _decimals(F.col("kms_driven"), 0),
         "owner": owner.isNotNull() & _whole(owner) & owner.between(*OWNER_RANGE),
     }
     for c, allowed in VEHICLE_CHOICES.items():

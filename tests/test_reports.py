@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from compare import assert_same_rows, duck
 from conftest import data_dir
 from kestrel.functions import text
-from kestrel.operators import fillmask, ngrams, sales
+from kestrel.operators import fillmask, ngrams, requests, sales
 from kestrel.plans import clinical, dashboard, dashboard_sql, housing, pricing, suggestion
 from kestrel.session import read_table
 from kestrel.streaming import flags
@@ -128,3 +128,13 @@ def test_flag_log_holds_each_flag_once_across_restarts(spark, sf0001, tmp_path):
     flags.append_batch(log.limit(0), f"{out}/log_csv", 99)
     assert flags.read_log(spark, f"{out}/log_csv").count() == log.count()
     assert flags.read_log(spark, str(tmp_path / "none")).count() == 0
+
+
+@pytest.mark.parametrize(
+    "price, distance, failed",
+    [("1e21", "1e21", []), ("1e-25", "10.5", ["present_price", "kms_driven"]), ("5.590", "2.70e1", []), ("0.001", "0.0", ["present_price"]), ("100e-2", "12e-1", ["kms_driven"])],
+)
+def test_form_numbers_of_any_size(spark, price, distance, failed):
+    row = [(1, "2015", price, distance, "0", "Petrol", "Dealer", "Manual")]
+    form = spark.createDataFrame(row, "request_id long, year string, present_price string, kms_driven string, owner string, fuel_type string, seller_type string, transmission string")
+    assert requests.vehicle_form_rules(form).first().failed == failed
