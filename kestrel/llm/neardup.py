@@ -166,14 +166,16 @@ def _with_links(found: DataFrame, new: DataFrame) -> DataFrame:
 def _split_buckets(buckets: DataFrame, found: DataFrame) -> DataFrame:
     """Rows of the buckets that hold several components (label), each with its bucket's pivot.
 
+    The pivot is of the component that most members have, so only the few others are left to be compared with it.
     Pivots are drawn in one order for all buckets, so crowded buckets of the same members mostly share theirs.
     """
     label = F.coalesce("component", "node").alias("label")
     marked = buckets.select("bucket", "node").join(found, "node", "left").select("bucket", "node", label)
-    place = F.struct(F.xxhash64("node").alias("order"), "node", "label")
-    pivots = marked.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min(place).alias("first"))
-    pivots = pivots.where("low < high").select("bucket", F.col("first.node").alias("pivot"), F.col("first.label").alias("pivot_label"))
-    return marked.join(pivots, "bucket")
+    place = F.struct(F.xxhash64("node").alias("order"), "node")
+    parts = marked.groupBy("bucket", "label").agg(F.count("*").alias("members"), F.min(place).alias("first"))
+    largest = F.min(F.struct((-F.col("members")).alias("rank"), "first", "label")).alias("chosen")
+    pivots = parts.groupBy("bucket").agg(F.count("*").alias("labels"), largest).where("labels > 1")
+    return marked.join(pivots.select("bucket", F.col("chosen.first.node").alias("pivot"), F.col("chosen.label").alias("pivot_label")), "bucket")
 
 
 def differences(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
