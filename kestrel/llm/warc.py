@@ -3,7 +3,9 @@
 An archive is a folder with two tables.  ``payloads`` holds every distinct
 payload under its SHA-256 digest.  ``headers`` holds the exact WARC header block of
 each record and the digest of its payload.  :func:`records` joins them to the
-original records and checks each payload against its digest.
+original records and checks each payload against its digest.  The records of a
+popular payload are dealt to several parts, each of which joins a copy of its
+own, so they are not all rebuilt by one task.
 
 Of records with equal payloads of at least :data:`REVISIT_BYTES` bytes, the one
 with the largest key is the response and the others are revisits of it;
@@ -17,21 +19,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 REVISIT_BYTES = 1000
+# Records of one payload that are rebuilt together.
+PART_RECORDS = 100
 _ID = "urn:page:"
 
 
-def write(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", body: str = "html") -> None:
-    """Archive every row of ``pages`` in the new folder ``folder``."""
+def write(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", body: str = "html", date: str | None = None) -> None:
+    """Archive every row of ``pages`` in the new folder ``folder``.
+
+    ``date`` names the column with the time at which a page was fetched; rows without one get the time of archiving.
+    """
     payload = F.encode(F.coalesce(F.col(body).cast("string"), F.lit("")), "UTF-8")
-    rows = pages.select(F.col(key).alias("key"), F.col(url).cast("string").alias("url"), payload.alias("payload"))
+    fetched = F.coalesce(F.col(date).cast("timestamp") if date else F.lit(None).cast("timestamp"), F.current_timestamp())
+    rows = pages.select(F.col(key).alias("key"), F.col(url).cast("string").alias("url"), fetched.alias("date"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
-    rows.groupBy("digest").agg(F.first("payload").alias("payload")).write.parquet(f"{folder}/payloads")
+    parts = F.ceil(F.count("*") / PART_RECORDS).cast("int").alias("parts")
+    rows.groupBy("digest").agg(F.first("payload").alias("payload"), parts).write.parquet(f"{folder}/payloads")
 
-    facts = rows.select("key", "url", "digest", F.sha1("payload").alias("sha1"), F.octet_length("payload").alias("bytes"))
-    newest = facts.where(F.col("bytes") >= REVISIT_BYTES).groupBy("digest").agg(F.max("key").alias("newest"))
-    facts = facts.join(newest, "digest", "left")
+    facts = rows.select("key", "url", "date", "digest", F.sha1("payload").alias("sha1"), F.octet_length("payload").alias("bytes"))
+    newest = F.max(F.when(F.col("bytes") >= REVISIT_BYTES, F.col("key"))).alias("newest")
+    facts = facts.join(facts.groupBy("digest").agg(newest, parts), "digest")
     revisit = F.col("newest").isNotNull() & ~F.col("key").eqNullSafe(F.col("newest"))
-    facts.select("key", "digest", _header(revisit).alias("header")).write.parquet(f"{folder}/headers")
+    part = (F.monotonically_increasing_id() % F.col("parts")).cast("int").alias("part")
+    facts.select("key", "digest", part, _header(revisit).alias("header")).write.parquet(f"{folder}/headers")
 
 
 def _header(revisit: Column) -> Column:
@@ -41,6 +51,7 @@ def _header(revisit: Column) -> Column:
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit(f"WARC-Record-ID: <{_ID}"), F.coalesce(F.col("key").cast("string"), F.lit("")), F.lit(">")),
+        F.concat(F.lit("WARC-Date: "), F.date_format(F.to_utc_timestamp("date", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.concat(F.lit("WARC-Target-URI: "), address),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("sha1")),
         F.when(revisit, F.concat(F.lit(f"WARC-Refers-To: <{_ID}"), F.col("newest").cast("string"), F.lit(">"))),
@@ -58,20 +69,18 @@ def _checked(spark: SparkSession, folder: str) -> DataFrame:
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the archive: key, header, and the full payload, also of revisits."""
-    return spark.read.parquet(f"{folder}/headers").join(_checked(spark, folder), "digest").select("key", "header", "payload")
+    copies = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    payloads = _checked(spark, folder).select("digest", "payload", copies)
+    return spark.read.parquet(f"{folder}/headers").join(payloads, ["digest", "part"]).select("key", "header", "payload")
 
 
 def summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Key, payload_bytes, payload_digest (SHA-1), record_type and refers_to of each record, read from the archive.
-
-    Payloads are measured before the join, so none is copied per record.
-    """
-    measured = _checked(spark, folder).select(
-        "digest", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")
-    )
+    """Key, payload_bytes, payload_digest (SHA-1), record_type and refers_to of each rebuilt record."""
     refers = F.regexp_extract("header", rf"\r\nWARC-Refers-To: <{_ID}([^>]*)>", 1)
-    return spark.read.parquet(f"{folder}/headers").join(measured, "digest").select(
-        "key", "payload_bytes", "payload_digest",
+    return records(spark, folder).select(
+        "key",
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
         F.regexp_extract("header", r"^WARC/1\.1\r\nWARC-Type: (\w+)", 1).alias("record_type"),
         F.when(refers != "", refers).alias("refers_to"),
     )
