@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,7 +30,11 @@ PATCH_PIXELS = 28
 AUDIO_TOKENS_PER_SECOND = 25
 TOKENS_PER_PAGE = 1024
 
-_TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*)<\|im_end\|>\n", re.DOTALL)
+# Small enough that a batch of 10,000 pieces fits a task.
+PIECE_CHARS = 8192
+
+_END = "<|im_end|>\n"
+_TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*)", re.DOTALL)
 
 
 def escape(text: str) -> str:
@@ -99,7 +104,7 @@ def format_turn(role: str | None, parts: list[dict]) -> dict:
     head = f"<|im_start|>{escape_role(role or '')}\n"
     trained = len(content) if role == TRAINED_ROLE else 0
     return {
-        "formatted": f"{head}{content}<|im_end|>\n",
+        "formatted": f"{head}{content}{_END}",
         "loss_start": len(head),
         "loss_end": len(head) + trained,
         "attachments": writer.attachments,
@@ -131,35 +136,130 @@ def format_turns(turns: DataFrame, parts: str | None = None) -> DataFrame:
     return rows.mapInArrow(tasks, schema)
 
 
+class _Pieces:
+    """Joins one conversation's turns and cuts the whole into pieces of :data:`PIECE_CHARS` characters."""
+
+    def __init__(self, conversation: int | None):
+        self.conversation = conversation
+        self.held: list[str] = []
+        self.size = 0
+        self.trained: list[int] = []
+
+    def add(self, formatted: str, start: int, end: int) -> Iterator[tuple]:
+        """Append a turn, of which the characters from ``start`` to ``end`` count for the loss; yields full pieces."""
+        at = 0
+        while at < len(formatted):
+            taken = formatted[at : at + PIECE_CHARS - self.size]
+            first, last = max(start - at, 0), min(end - at, len(taken))
+            if first < last:
+                self.trained += [self.size + first, self.size + last]
+            self.held.append(taken)
+            self.size += len(taken)
+            at += len(taken)
+            if self.size == PIECE_CHARS:
+                yield from self.rest()
+
+    def rest(self) -> Iterator[tuple]:
+        if self.size:
+            yield self.conversation, "".join(self.held), self.trained
+            self.held, self.size, self.trained = [], 0, []
+
+
+def join_turns(turns: DataFrame, parts: str | None = None) -> DataFrame:
+    """Whole conversations as training text, in numbered pieces (conv_id, piece, formatted, trained).
+
+    A conversation is its pieces' texts one after the other.  They are cut anywhere, also within
+    a turn or a mark.  ``trained`` lists start and end of each stretch of a piece that counts
+    for the loss.  Turns are dealt out by range, so many tasks write a long conversation.
+    """
+    ship_code()
+    order = [F.col("conv_id").cast("long"), F.col("turn").cast("long")]
+    ties = [F.coalesce(F.col("role").cast("string"), F.lit("")), F.coalesce(F.col("text").cast("string"), F.lit(""))]
+    ordered = turns.repartitionByRange(*order).sortWithinPartitions(*order, *ties)
+    formatted = format_turns(ordered, parts).select("conv_id", "formatted", "loss_start", "loss_end")
+
+    def out(rows):
+        columns = zip(*rows)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.list_(pa.int32())))], ["conv_id", "formatted", "trained"])
+
+    def tasks(batches):
+        pieces, done = None, []
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                for conversation, text, start, end in zip(*(column.to_pylist() for column in batch.slice(at, 256).columns)):
+                    if pieces is None or pieces.conversation != conversation:
+                        done += pieces.rest() if pieces else []
+                        pieces = _Pieces(conversation)
+                    for piece in pieces.add(text, start, end):
+                        done.append(piece)
+                        if len(done) >= 1000:
+                            yield out(done)
+                            done = []
+        if pieces:
+            done += pieces.rest()
+        if done:
+            yield out(done)
+
+    # Ranges are numbered in order, and so are the rows of each.
+    found = formatted.mapInArrow(tasks, "conv_id long, formatted string, trained array<int>")
+    return found.select("conv_id", F.monotonically_increasing_id().alias("piece"), "formatted", "trained")
+
+
 class _Reader:
-    """Reads one conversation's turns back, in order, keeping digests and counts only."""
+    """Finds one conversation's turns by their marks, piece by piece, keeping digests and counts only."""
 
     def __init__(self, conversation: int | None):
         self.conversation = conversation
         self.turns, self.loss = hashlib.sha256(), hashlib.sha256()
         self.n_turns = self.loss_chars = self.chars = 0
-
-    def add(self, formatted: str, start: int, end: int) -> None:
-        role, content = _TURN.fullmatch(formatted).groups()
+        # Text of the turn that has not ended yet; the last string may hold the start of an end mark.
+        self.open: list[str] = []
+        self.trained: list[str] = []
+
+    def add(self, piece: str, trained: list[int]) -> None:
+        self.chars += len(piece)
+        *ended, rest = ((self.open.pop() if self.open else "") + piece).split(_END)
+        for text in ended:
+            self._turn("".join([*self.open, text]))
+            self.open = []
+        cut = max(0, len(rest) - len(_END) + 1)
+        self.open += [rest[:cut], rest[cut:]]
+        # A stretch goes on in the next piece if it reaches the end of this one.
+        reached = 0
+        for start, end in zip(trained[::2], trained[1::2]):
+            if start:
+                self._trained()
+            self.trained.append(piece[start:end])
+            reached = end
+        if reached < len(piece):
+            self._trained()
+
+    def _turn(self, text: str) -> None:
+        role, content = _TURN.fullmatch(text).groups()
         self.turns.update(f"{unescape_role(role)}\n{unescape(content)}\n".encode())
-        trained = unescape(formatted[start:end])
-        self.loss.update(trained.encode())
         self.n_turns += 1
-        self.loss_chars += len(trained)
-        self.chars += len(formatted)
+
+    def _trained(self) -> None:
+        text = unescape("".join(self.trained))
+        self.loss.update(text.encode())
+        self.loss_chars += len(text)
+        self.trained = []
 
     def row(self) -> tuple:
+        if any(self.open):
+            raise ValueError(f"conversation {self.conversation} ends within a turn")
+        self._trained()
         return self.conversation, self.n_turns, self.turns.hexdigest(), self.loss_chars, self.loss.hexdigest(), self.chars
 
 
-def read_back(formatted: DataFrame) -> DataFrame:
-    """Per conversation what its formatted turns say: counts and digests of turns and of text under the loss mask.
+def read_back(pieces: DataFrame) -> DataFrame:
+    """Per conversation what its text (see :func:`join_turns`) says: counts and digests of turns and of text under the loss mask.
 
-    Turns stream by in order, so a conversation of any length takes little memory.
+    Pieces stream by in order, so a task holds one turn of a conversation at a time.
     """
     ship_code()
     fields = {"conv_id": pa.int64(), "n_turns": pa.int64(), "turns_sha256": pa.string(), "loss_chars": pa.int64(), "loss_sha256": pa.string(), "formatted_chars": pa.int64()}
-    ordered = formatted.select("conv_id", "turn", "formatted", "loss_start", "loss_end").repartition("conv_id").sortWithinPartitions("conv_id", "turn", "formatted")
+    ordered = pieces.select("conv_id", "piece", "formatted", "trained").repartition("conv_id").sortWithinPartitions("conv_id", "piece")
 
     def out(rows):
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), fields.values())], list(fields))
@@ -169,11 +269,11 @@ def read_back(formatted: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                for conversation, text, start, end in zip(*(part.column(k).to_pylist() for k in (0, 2, 3, 4))):
+                for conversation, text, trained in zip(*(part.column(k).to_pylist() for k in (0, 2, 3))):
                     if reader is None or reader.conversation != conversation:
                         done += [reader.row()] if reader else []
                         reader = _Reader(conversation)
-                    reader.add(text, start, end)
+                    reader.add(text, trained)
                 if len(done) >= 1000:
                     yield out(done)
                     done = []

@@ -209,6 +209,17 @@ def test_archive_gives_back_every_record(spark, tmp_path):
     assert spark.read.parquet(f"{folder}/payloads").count() == 4
 
 
+def test_records_of_a_popular_payload_are_rebuilt_in_parts(spark, tmp_path):
+    pages = spark.range(950).selectExpr("id as page_id", "'u' as url", "if(id < 900, repeat('x', 2000), 'own ' || id) as html", "timestamp'2020-05-06 07:08:09' as seen")
+    folder = str(tmp_path / "archive")
+    warc.write(pages, folder, date="seen")
+    sizes = spark.read.parquet(f"{folder}/headers").groupBy("digest", "part").count().toPandas()
+    assert len(sizes) == 50 + 9 and sizes["count"].max() < 2 * warc.PART_RECORDS
+    rows = warc.records(spark, folder)
+    assert rows.count() == 950 and rows.where(F.contains("header", F.lit("\r\nWARC-Date: 2020-05-06T07:08:09Z\r\n"))).count() == 950
+    assert warc.summary(spark, folder).where("record_type = 'revisit' and refers_to = '899'").count() == 899
+
+
 def test_shards_keep_keys_in_place_and_number_rows(spark, tmp_path):
     docs = spark.range(3000).selectExpr("id as doc_id", "if(id % 7 = 0, null, repeat('é', int(id % 50))) as text")
     docs = docs.union(spark.createDataFrame([(5, "same")] * 500 + [(None, None)], "doc_id long, text string"))
@@ -243,9 +254,14 @@ TURNS = [
 ]
 
 
-def test_chat_turns_come_back_exactly(spark):
+@pytest.mark.parametrize("chars", [1, 7, 30, 8192])
+def test_chat_turns_come_back_exactly(spark, monkeypatch, chars):
+    monkeypatch.setattr(chat, "PIECE_CHARS", chars)
     turns = spark.createDataFrame(TURNS, "conv_id long, turn long, role string, text string")
-    got = {r.conv_id: r for r in chat.read_back(chat.format_turns(turns)).collect()}
+    pieces = chat.join_turns(turns)
+    assert pieces.where(F.length("formatted") > chars).count() == 0
+    got = {r.conv_id: r for r in chat.read_back(pieces).collect()}
+    assert chat.read_back(chat.join_turns(turns.limit(0))).count() == 0
     for conversation in (1, 2, None):
         own = [(r or "", t or "") for c, _, r, t in TURNS if c == conversation]
         trained = "".join(t for r, t in own if r == "assistant")
@@ -255,6 +271,14 @@ def test_chat_turns_come_back_exactly(spark):
         assert row.loss_sha256 == hashlib.sha256(trained.encode()).hexdigest()
 
 
+def test_turns_are_found_by_their_marks_alone(spark):
+    # Made-up text of two turns in one piece; the table has no other sign of where a turn starts.
+    text = "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nyes<|im_end|>\n"
+    pieces = spark.createDataFrame([(1, 0, text, [text.index("yes"), text.index("yes") + 3])], "conv_id long, piece long, formatted string, trained array<int>")
+    row = chat.read_back(pieces).first()
+    assert (row.n_turns, row.loss_chars, row.loss_sha256) == (2, 3, hashlib.sha256(b"yes").hexdigest())
+
+
 def test_attachments_become_ordered_placeholders():
     parts = [{"type": "text", "text": "see <|image|>"}, {"type": "image", "uri": "a.png", "width": 57, "height": 28}, {"type": "audio", "uri": "b.wav", "seconds": 2}, {"type": "document", "uri": "c.pdf", "pages": 2}]
     turn = chat.format_turn("user", parts)
