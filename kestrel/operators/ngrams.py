@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import WORD_CLASS, is_blank, split_words, tokenize
+from kestrel.operators.joins import join_frequent
 from kestrel.operators.ranking import global_index, top_k_per_group
 
 START, END = "<s>", "</s>"
@@ -250,7 +251,7 @@ def sentence_sequences(tokens: DataFrame, vocab: DataFrame, width: int = 5) -> D
 
 def token_ids(tokens: DataFrame, vocab: DataFrame) -> DataFrame:
     """The corpus as one numbered stream ``(g, id)`` in (sentence_id, pos) order."""
-    with_ids = tokens.join(vocab.withColumnRenamed("word", "token"), "token").select(
+    with_ids = join_frequent(tokens, vocab.withColumnRenamed("word", "token"), "token").select(
         "sentence_id", "pos", F.col("word_id").alias("id")
     )
     return global_index(with_ids, ["sentence_id", "pos"], name="g").select("g", "id")

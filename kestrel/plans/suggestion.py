@@ -13,13 +13,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators import ngrams, neural
+from kestrel.operators import ngrams, neural, spelling
 from kestrel.session import (
     latest_model_run,
     model_store,
     new_model_run,
     read_table,
     register_model_run,
+    ship_code,
     stored_table,
     workspace,
     write_and_reload,
@@ -94,6 +95,18 @@ def autocorrect_last_word(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ngrams.autocorrect_last_word(_events(spark, tables_dir), vocab)
 
 
+def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus's words and how often each occurs, stored at first use."""
+    build = lambda: corpus_tokens(spark, tables_dir).groupBy(F.col("token").alias("word")).count()
+    return _stored(spark, tables_dir, "word_counts", build)
+
+
+def correct_typed_spelling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every typed text with its unknown words replaced by the corpus words nearest in spelling."""
+    ship_code()
+    return spelling.correct_spelling(_events(spark, tables_dir).select("event_id", "text"), word_counts(spark, tables_dir))
+
+
 def suggestions_for(events: DataFrame, vocab: DataFrame, followers: DataFrame, neural=None, places: int = 4) -> DataFrame:
     """Corrected text and three suggestion slots for each event.
 
