@@ -27,16 +27,25 @@ DIMENSIONS = 8
 UNKNOWN = "und"
 
 
-def windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Windows of the rows' bytes, padded with zeros, and the row of each; an empty row has one empty window."""
+def window_starts(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each window of the rows' bytes starts, and its row; an empty row has one empty window."""
     count = np.maximum(-(-np.diff(offsets) // WINDOW), 1)
     row = np.repeat(np.arange(len(count)), count)
-    start = offsets[row] + WINDOW * (np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count))
+    return offsets[row] + WINDOW * (np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)), row
+
+
+def cut(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The windows from ``start``, padded with zeros from ``end``, where their rows end."""
     at = start[:, None] + np.arange(WINDOW)
-    inside = at < offsets[row + 1][:, None]
     if not len(data):
-        return np.zeros(at.shape, np.uint8), row
-    return np.where(inside, data[np.minimum(at, len(data) - 1)], 0).astype(np.uint8), row
+        return np.zeros(at.shape, np.uint8)
+    return np.where(at < end[:, None], data[np.minimum(at, len(data) - 1)], 0).astype(np.uint8)
+
+
+def windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All windows of the rows' bytes and the row of each."""
+    start, row = window_starts(offsets)
+    return cut(data, start, offsets[row + 1]), row
 
 
 class ByteNetwork:
@@ -101,11 +110,12 @@ class ByteNetwork:
         return slopes
 
     def probabilities(self, data: np.ndarray, offsets: np.ndarray, step: int = 256) -> np.ndarray:
-        """Mean probability of each language over each row's windows."""
+        """Mean probability of each language over each row's windows, of which ``step`` are held at a time."""
         total = np.zeros((len(offsets) - 1, len(self.languages)))
-        x, row = windows(data, offsets)
-        for at in range(0, len(x), step):
-            np.add.at(total, row[at : at + step], self._forward(x[at : at + step])[0])
+        start, row = window_starts(offsets)
+        for at in range(0, len(row), step):
+            own = row[at : at + step]
+            np.add.at(total, own, self._forward(cut(data, start[at : at + step], offsets[own + 1]))[0])
         return total / np.bincount(row, minlength=len(total))[:, None]
 
 

@@ -354,3 +354,17 @@ def test_word_hashes_do_not_depend_on_neighbouring_rows():
     found, at = words.word_hashes(data, offsets)
     one, two = found[0], found[1]
     assert found.tolist() == [one, two, two, two, one, two] and at.tolist() == [0, 2, 2, 3, 6]
+
+
+def test_language_windows_are_cut_a_few_at_a_time():
+    rng = np.random.default_rng(1)
+    data = rng.integers(1, 256, 5000, np.uint8)
+    offsets = np.array([0, 0, 3, 128, 129, 4000, 5000, 5000])
+    network = langid.ByteNetwork(["a", "b", "c"])
+    whole = network.probabilities(data, offsets)
+    assert np.allclose(network.probabilities(data, offsets, step=7), whole, atol=1e-6)
+    for row, (at, end) in enumerate(zip(offsets, offsets[1:])):
+        text = data[at:end].tobytes()
+        parts = [text[i : i + langid.WINDOW] for i in range(0, max(len(text), 1), langid.WINDOW)]
+        padded = np.array([list(part.ljust(langid.WINDOW, b"\0")) for part in parts], np.uint8)
+        assert np.allclose(network._forward(padded)[0].mean(0), whole[row], atol=1e-6)
