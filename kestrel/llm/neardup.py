@@ -144,8 +144,7 @@ def cluster(docs: DataFrame, key: str = "doc_id", percent: int = PERCENT) -> Clu
     new = write_and_reload(confirm(_ordered(apart, "pivot", "node"), texts, percent), f"{folder}/links-1")
     found = _with_links(found, new)
     apart = _split_buckets(finer, found)
-    other = apart.select("bucket", F.col("node").alias("other"), F.col("label").alias("other_label"))
-    apart = apart.join(other, "bucket").where("node < other and label != other_label")
+    apart = across(apart)
     new = write_and_reload(confirm(_ordered(apart, "node", "other"), texts, percent), f"{folder}/links-2")
     found = _with_links(found, new)
     classes = classes.drop("_signature", "_bands").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -156,6 +155,13 @@ def _ordered(rows: DataFrame, one: str, two: str) -> DataFrame:
     return rows.select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b")).distinct()
 
 
+def across(buckets: DataFrame) -> DataFrame:
+    """Pairs (node, other) of different labels that a bucket is meant for: one of each side, or any two of side 0."""
+    other = buckets.where("side >= 0").select("bucket", F.col("node").alias("other"), F.col("side").alias("other_side"), F.col("label").alias("other_label"))
+    wanted = "label != other_label and (other_side = 1 or node < other)"
+    return buckets.where("side <= 0").join(other, "bucket").where(wanted).select("node", "other")
+
+
 def _with_links(found: DataFrame, new: DataFrame) -> DataFrame:
     """Components after adding the links ``new`` to those ``found``."""
     if new.isEmpty():
@@ -169,8 +175,8 @@ def _split_buckets(buckets: DataFrame, found: DataFrame) -> DataFrame:
     The pivot is of the component that most members have, so only the few others are left to be compared with it.
     Pivots are drawn in one order for all buckets, so crowded buckets of the same members mostly share theirs.
     """
-    label = F.coalesce("component", "node").alias("label")
-    marked = buckets.select("bucket", "node").join(found, "node", "left").select("bucket", "node", label)
+    label = F.coalesce("component", "node")
+    marked = buckets.drop("pivot").join(found, "node", "left").withColumn("label", label).drop("component")
     place = F.struct(F.xxhash64("node").alias("order"), "node")
     parts = marked.groupBy("bucket", "label").agg(F.count("*").alias("members"), F.min(place).alias("first"))
     largest = F.min(F.struct((-F.col("members")).alias("rank"), "first", "label")).alias("chosen")
@@ -199,7 +205,12 @@ def differences(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 
 def shared_differences(found: np.ndarray, uses: np.ndarray, size: int, pivot_size: int, percent: int) -> np.ndarray:
-    """Keys of which two members have one in common if they are similar and the pivot does not connect them.
+    """The keys of :func:`sided_differences`."""
+    return sided_differences(found, uses, size, pivot_size, percent)[0]
+
+
+def sided_differences(found: np.ndarray, uses: np.ndarray, size: int, pivot_size: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys, and this member's side for each, of which two members have one in common if they are similar and the pivot does not connect them.
 
     Let D be a member's differences from the pivot (``found``), S its set and w = |D| - c|S|,
     with c = (100 - percent) / (100 + percent).  Two members are similar if they share
@@ -207,7 +218,9 @@ def shared_differences(found: np.ndarray, uses: np.ndarray, size: int, pivot_siz
     pivot, which connects them then.  Else, of two sets that share n elements, the
     first |D| - n + 1 elements in any common order have one in common.  The order
     starts with what the fewest members have (``uses``).  As n hangs on the other
-    member, there are keys for each range of w that it may have.
+    member, there are keys for each range of w that it may have.  Such a key is for
+    pairs of one member from each range: that of the lower range has side -1, that
+    of the higher one side 1.  Members of one range have a key of their own, with side 0.
     """
     order = np.lexsort((found, uses))
     found, uses = found[order], uses[order]
@@ -223,11 +236,14 @@ def shared_differences(found: np.ndarray, uses: np.ndarray, size: int, pivot_siz
     common = np.flatnonzero(uses > 1)
     at, other = np.nonzero(common[:, None] < first)
     pair = np.minimum(mine, other) * len(ranges) + np.maximum(mine, other) + 1
-    return words.mix(found[common[at]] + words.mix(pair.astype(np.uint64)))
+    return words.mix(found[common[at]] + words.mix(pair.astype(np.uint64))), np.sign(mine - other)
 
 
 def finer_buckets(compared: DataFrame, percent: int, folder: str) -> DataFrame:
-    """``bucket`` and ``node`` for the keys (see :func:`shared_differences`) of each node that was compared with a pivot."""
+    """``bucket``, ``node`` and ``side`` for the keys (see :func:`sided_differences`) of each node that was compared with a pivot.
+
+    Buckets without a pair to compare are left out.
+    """
     elements = compared.select("a", "b", "size_a", "size_b", F.explode("found").alias("element"))
     counts = elements.groupBy("element").agg(F.count("*").alias("uses")).withColumn("n", F.col("uses"))
     counts = write_and_reload(counts.where("uses > 1"), f"{folder}/counts")
@@ -242,10 +258,13 @@ def finer_buckets(compared: DataFrame, percent: int, folder: str) -> DataFrame:
                 found.sort()
                 number = np.ones(len(found), np.int64)
                 number[np.searchsorted(found, common)] = uses
-                keys = shared_differences(found.view(np.uint64), number, size_b, size_a, percent)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), node, np.int64))], ["bucket", "node"])
+                keys, sides = sided_differences(found.view(np.uint64), number, size_b, size_a, percent)
+                columns = [keys.view(np.int64), np.full(len(keys), node, np.int64), sides.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["bucket", "node", "side"])
 
-    return rows.mapInArrow(tasks, "bucket long, node long").distinct()
+    keyed = write_and_reload(rows.mapInArrow(tasks, "bucket long, node long, side int").distinct(), f"{folder}/keyed")
+    sides = keyed.groupBy("bucket").agg(F.min("side").alias("low"), F.max("side").alias("high"), F.count("*").alias("members"))
+    return keyed.join(sides.where("low < high or low = 0 and members > 1").select("bucket"), "bucket")
 
 
 def _shingles(text: pa.Array) -> np.ndarray:

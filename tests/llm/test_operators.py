@@ -48,6 +48,32 @@ def test_differences_find_every_similar_pair():
                     assert keys[i] & keys[j] or not len(apart[i]) or not len(apart[j])
 
 
+def test_similar_pairs_share_a_key_from_its_two_sides():
+    rng = random.Random(9)
+    base = [f"b{i}" for i in range(150)]
+    texts = [near_copies(rng, base, 6) for _ in range(150)]
+    sets = words.shingle_sets(*words.word_hashes(*words.buffer(pa.array([" ".join(t) for t in texts]))), 5)
+    pivot = sets[0]
+    near = [neardup._similar(pivot, s, 85) for s in sets]
+    apart = [np.setxor1d(pivot, s) for s in sets]
+    uses = dict(zip(*np.unique(np.concatenate(apart), return_counts=True)))
+    found = [neardup.sided_differences(d, np.array([uses[x] for x in d.tolist()], int), len(s), len(pivot), 85) for d, s in zip(apart, sets)]
+    keys = [set(zip(k.tolist(), side.tolist())) for k, side in found]
+    met = 0
+    for i, j in ((i, j) for i in range(len(sets)) for j in range(i)):
+        if not (near[i] and near[j]) and neardup._similar(sets[i], sets[j], 85) and len(apart[i]) and len(apart[j]):
+            assert any((key, -side) in keys[j] for key, side in keys[i])
+            met += 1
+    assert met
+
+
+def test_buckets_pair_only_members_of_different_sides(spark):
+    rows = [(1, n, -1, n) for n in range(5)] + [(1, 9, 1, 9), (1, 8, 1, 0)] + [(2, n, 0, n // 2) for n in range(3)]
+    pairs = neardup.across(spark.createDataFrame(rows, "bucket long, node long, side int, label long")).collect()
+    expected = [(n, 9) for n in range(5)] + [(n, 8) for n in range(1, 5)] + [(0, 2), (1, 2)]
+    assert sorted(map(tuple, pairs)) == sorted(expected)
+
+
 def test_shipped_functions_stay_small_after_a_fit():
     from pyspark import cloudpickle
 
