@@ -87,10 +87,19 @@ def ngram_counts(corpus: DataFrame, orders=(2, 3), id_col: str = "sentence_id",
 
 
 def merge_ngram_counts(partials: DataFrame) -> DataFrame:
-    """Add up partial counts (n, context, next_word, count, first) into final counts."""
-    agg = partials.groupBy("n", "context", "next_word").agg(
+    """Add up partial counts (n, context, next_word, count, first) into final counts.
+
+    Words hold no white space, so an n-gram is grouped as one string, which is
+    narrower in the shuffle than an array and a word.
+    """
+    agg = partials.groupBy(F.concat_ws(" ", "context", "next_word").alias("ngram")).agg(
         F.sum("count").alias("count"), F.min("first").alias("first")
     )
+    words = F.split("ngram", " ")
+    agg = agg.select(
+        F.size(words).alias("n"), F.slice(words, 1, F.size(words) - 1).alias("context"),
+        F.element_at(words, -1).alias("next_word"), "count", "first",
+    )
     scale = F.lit(_POS_SCALE).cast(_PACK)
     sid = (F.floor(F.col("first") / scale) - F.lit(str(_ID_SHIFT)).cast(_PACK)).cast("bigint")
     idx = (F.col("first") % scale).cast("int")
@@ -108,15 +117,16 @@ def packed_first(counts: DataFrame) -> DataFrame:
 def top_followers(counts: DataFrame, k: int = 3) -> DataFrame:
     """Per (n, context): the ``k`` most frequent followers, ties to the first seen,
     with the end marker removed after the cut (so 0..k words)."""
+    # As in merge_ngram_counts, a context moves as one string.
     ranked = top_k_per_group(
-        counts, ["n", "context"],
+        counts.withColumn("context", F.concat_ws(" ", "context")), ["n", "context"],
         [F.desc("count"), F.asc("first_sentence_id"), F.asc("first_index")], k,
     )
     grouped = ranked.groupBy("n", "context").agg(
         F.array_sort(F.collect_list(F.struct("rank", "next_word"))).alias("ranked")
     )
     words = F.filter(F.transform("ranked", lambda r: r["next_word"]), lambda w: w != F.lit(END))
-    return grouped.select("n", "context", words.alias("words"))
+    return grouped.select("n", F.array_remove(F.split("context", " "), "").alias("context"), words.alias("words"))
 
 
 def suggest_next_words(inputs: DataFrame, followers: DataFrame, text_col: str = "text") -> DataFrame:
@@ -129,11 +139,13 @@ def suggest_next_words(inputs: DataFrame, followers: DataFrame, text_col: str =
     """
     toks = tokenize(F.coalesce(F.col(text_col), F.lit("")))
     ctx3 = F.slice(F.concat(F.array(F.lit(START), F.lit(START)), toks), -2, 2)
-    ctx2 = F.slice(F.concat(F.array(F.lit(START)), toks), -1, 1)
-    base = inputs.withColumn("_ctx3", ctx3).withColumn("_ctx2", ctx2)
-    tri = followers.where("n = 3").select(F.col("context").alias("_ctx3"), F.col("words").alias("_w3"))
-    bi = followers.where("n = 2").select(F.col("context").alias("_ctx2"), F.col("words").alias("_w2"))
-    joined = base.join(tri, "_ctx3", "left").join(bi, "_ctx2", "left")
+    # Contexts meet as strings, as in merge_ngram_counts; the bigram context is the trigram's last word.
+    context = F.concat_ws(" ", "context")
+    base = inputs.withColumn("_ctx3", F.concat_ws(" ", ctx3))
+    tri = followers.where("n = 3").select(context.alias("_ctx3"), F.col("words").alias("_w3"))
+    bi = followers.where("n = 2").select(context.alias("_ctx2"), F.col("words").alias("_w2"))
+    answered = base.join(tri, "_ctx3", "left").withColumn("_ctx2", F.substring_index("_ctx3", " ", -1))
+    joined = answered.join(bi, "_ctx2", "left")
     fallback = F.array(*[F.lit(w) for w in FALLBACK_WORDS])
     return joined.withColumn("words", F.coalesce("_w3", "_w2", fallback)).drop("_ctx3", "_ctx2", "_w3", "_w2")
 
@@ -153,25 +165,27 @@ def autocorrect_words(words: DataFrame, vocab: DataFrame, word_col: str = "last_
     """
     if on_no_match not in ("first", "keep"):
         raise ValueError("on_no_match must be 'first' or 'keep'")
+    # Each distinct word looks up itself and its terms, in one join with the vocabulary.
     distinct = words.select(F.col(word_col).alias("w")).where(F.col("w").isNotNull()).distinct()
-    known = distinct.join(vocab.select(F.col("word").alias("w")), "w", "left_semi")
-    unknown = distinct.join(vocab.select(F.col("word").alias("w")), "w", "left_anti")
-    terms = unknown.select(
-        "w", F.explode(F.regexp_extract_all(F.lower("w"), F.lit(rf"(?U)[{WORD_CLASS}]{{2,}}"), 0)).alias("word")
+    terms = F.regexp_extract_all(F.lower("w"), F.lit(rf"(?U)[{WORD_CLASS}]{{2,}}"), 0)
+    lookups = F.concat(
+        F.array(F.struct(F.col("w").alias("word"), F.lit(False).alias("is_term"))),
+        F.transform(terms, lambda t: F.struct(t.alias("word"), F.lit(True).alias("is_term"))),
+    )
+    asked = distinct.select("w", F.inline(lookups)).groupBy("w", "word", "is_term").agg(F.count(F.lit(1)).alias("c"))
+    found = asked.join(vocab, "word", "left").withColumn("found", F.col("word_id").isNotNull())
+    known_term = F.col("found") & F.col("is_term")
+    scored = found.groupBy("w").agg(
+        F.bool_or(F.col("found") & ~F.col("is_term")).alias("known"),
+        F.min(F.when(known_term, F.struct(-F.col("c"), "word_id", "word", "c"))).alias("best"),
+        F.sqrt(F.sum(F.when(known_term, F.col("c") * F.col("c")))).alias("norm"),
     )
-    term_counts = terms.groupBy("w", "word").agg(F.count(F.lit(1)).alias("c"))
-    in_vocab = term_counts.join(vocab, "word")
-    norm = F.sqrt(F.sum(F.col("c") * F.col("c")).over(Window.partitionBy("w")))
-    scored = in_vocab.withColumn("score", F.col("c") / norm)
-    best = top_k_per_group(scored, ["w"], [F.desc("score"), F.asc("word_id")], 1, rank="_r")
     fallback = F.col("w") if on_no_match == "keep" else F.lit(vocab.agg(F.min("word")).first()[0])
-    corrected_unknown = unknown.join(best.select("w", F.col("word").alias("corrected"), "score"), "w", "left").select(
-        "w",
-        F.coalesce("corrected", fallback).alias("corrected"),
-        F.coalesce("score", F.lit(0.0)).alias("score"),
+    return scored.select(
+        F.col("w").alias(word_col),
+        F.when(F.col("known"), F.col("w")).otherwise(F.coalesce("best.word", fallback)).alias("corrected"),
+        F.when(~F.col("known"), F.coalesce(F.col("best.c") / F.col("norm"), F.lit(0.0))).alias("score"),
     )
-    corrected_known = known.select("w", F.col("w").alias("corrected"), F.lit(None).cast("double").alias("score"))
-    return corrected_known.unionByName(corrected_unknown).withColumnRenamed("w", word_col)
 
 
 def dedupe_events(events: DataFrame, key: str = "event_id") -> DataFrame:

@@ -107,13 +107,14 @@ def correct_typed_spelling(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spelling.correct_spelling(_events(spark, tables_dir).select("event_id", "text"), word_counts(spark, tables_dir))
 
 
-def suggestions_for(events: DataFrame, vocab: DataFrame, followers: DataFrame, neural=None, places: int = 4) -> DataFrame:
+def suggestions_for(events: DataFrame, vocab: DataFrame, followers: DataFrame, neural=None, places: int = 4, keep: tuple = ()) -> DataFrame:
     """Corrected text and three suggestion slots for each event.
 
     Method exactly 'ngram' uses the n-gram model; any other method (null
     included) uses ``neural`` when given, a function mapping a DataFrame of
     ``(event_id, text)`` to ``(event_id, rank, word, probability)``; without
     one the neural slots stay empty.  Probabilities in the slots have ``places`` decimals.
+    ``keep`` names columns of the events (text, method) to keep in the result.
     """
     corrected = ngrams.correct_text(events.select("event_id", "text", "method"), vocab)
     blank = F.col("text").isNull() | ~F.col("text").rlike(r"(?U)[^\s\x1c-\x1f]")
@@ -137,7 +138,7 @@ def suggestions_for(events: DataFrame, vocab: DataFrame, followers: DataFrame, n
         return F.coalesce(F.try_element_at(F.col("slots"), F.lit(i)), F.lit(""))
 
     return joined.select(
-        "event_id", "corrected_text",
+        "event_id", *keep, "corrected_text",
         slot(1).alias("s1"), slot(2).alias("s2"), slot(3).alias("s3"),
     )
 
@@ -159,18 +160,17 @@ def neural_correct_and_suggest(spark: SparkSession, tables_dir: str) -> DataFram
 
 def accept_suggestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each non-empty n-gram suggestion appended to the original typed text."""
-    events = _events(spark, tables_dir)
-    vocab = vocabulary_index(spark, tables_dir)
-    slots = suggestions_for(events.where(F.col("method") == "ngram"), vocab, _followers(spark, tables_dir))
-    typed = events.select("event_id", F.coalesce("text", F.lit("")).alias("typed"))
+    # Joins on the id drop null ids from some branches of the plan. Dropped from all, one exchange of the events serves all.
+    events = _events(spark, tables_dir).where(F.col("event_id").isNotNull() & (F.col("method") == "ngram"))
+    slots = suggestions_for(events, vocabulary_index(spark, tables_dir), _followers(spark, tables_dir), keep=("text",))
     long = slots.select(
-        "event_id",
+        "event_id", "text",
         F.inline(F.array(*[F.struct(F.lit(i).alias("slot"), F.col(f"s{i}").alias("s")) for i in (1, 2, 3)])),
     ).where(F.col("s") != "")
-    return long.join(typed, "event_id").select(
+    return long.select(
         "event_id",
         F.col("slot").cast("int").alias("slot"),
-        F.concat(F.col("typed"), F.lit(" "), F.substring_index("s", " (", 1)).alias("new_text"),
+        F.concat(F.coalesce("text", F.lit("")), F.lit(" "), F.substring_index("s", " (", 1)).alias("new_text"),
     )
 
 

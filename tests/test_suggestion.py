@@ -145,3 +145,37 @@ def test_sentence_windows_stay_inside_sentences(spark):
     rows = sorted((r.sentence_id, r.start, list(r.context_ids), r.next_id) for r in ngrams.sentence_sequences(tokens, vocab).collect())
     # Vocabulary ids: a=0 ... g=6.
     assert rows == [(1, 0, [0, 1, 2, 3, 4], 5), (1, 1, [1, 2, 3, 4, 5], 6), (3, 0, [6, 5, 4, 3, 2], 1)]
+
+
+@pytest.fixture
+def typed_tables(spark, tmp_path):
+    """The corpus and made-up typing events: repeated and null ids, null and blank texts, other methods."""
+    events = [
+        (1, "the  red", "ngram"), (1, "the  red", "ngram"), (2, None, "ngram"), (3, " \t ", "ngram"), (4, "big Fox,", "ngram"),
+        (5, "the red", "neural"), (6, "the red", None), (None, "the red", "ngram"), (7, "zzz-red-red-fox", "ngram"), (8, "", "ngram"), (9, "zzz", "ngram"),
+    ]
+    spark.createDataFrame(CORPUS + [(6, None)], "sentence_id long, text string").write.parquet(str(tmp_path / "sentences.parquet"))
+    spark.createDataFrame(events, "event_id long, text string, method string").write.parquet(str(tmp_path / "typing_events.parquet"))
+    return str(tmp_path)
+
+
+def test_accepted_suggestions_of_odd_events(spark, typed_tables):
+    rows = sorted(tuple(r) for r in suggestion.accept_suggestion(spark, typed_tables).collect())
+    assert rows == [
+        (1, 1, "the  red hen"), (1, 2, "the  red fox"),
+        (7, 1, "zzz-red-red-fox fox"), (7, 2, "zzz-red-red-fox hen"),
+        (9, 1, "zzz red"),
+    ]
+
+
+def test_accepting_suggestions_shuffles_the_events_once(spark, typed_tables):
+    accepted = suggestion.accept_suggestion(spark, typed_tables)
+    accepted.collect()
+    final = accepted._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("ReadSchema: struct<event_id:") == 1
+
+
+def test_followers_of_single_words(spark, models):
+    counts = ngrams.ngram_counts(models[0], orders=(1, 2))
+    words = {(r.n, *r.context): r.words for r in ngrams.top_followers(counts).collect()}
+    assert words[1,] == ["the", "red"] and words[2, "red"] == ["fox", "hen"]
