correct_typed_spelling: store the distinct typed words and their fixes once

Symptom: correct_typed_spelling used 2469 CPU seconds per GB of input.
Evidence: The plan split and normalised all typed texts 13 times: for each use of the unknown words, and for each count of frequent words. It read 98 MB of shuffle data for 11.7 MB of sentences and typing events.
Fix: The distinct typed words with their counts are stored once in the run's workspace, and so are the fixes found for them. join_frequent takes the counts instead of counting again, so the texts are split three times.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 649 -> 308 s, shuffle 0.31 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.13 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 626 -> 259 MB; at 6 GB of input CPU 1984 -> 829 s, shuffle 1.78 -> 0.75 GB, spill 0.65 -> 0.71 GB, read 0.53 -> 0.74 GB, longest task 32 -> 51 s, peak JVM execution memory of a task 1021 -> 554 MB; with hot keys, at 1 GB of input CPU 646 -> 338 s, shuffle 0.31 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.13 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 626 -> 259 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.text import normalize_text, split_words
 from kestrel.operators.joins import join_frequent
+from kestrel.session import workspace, write_and_reload
 
 # Characters of a long word that count at either end.  One edit changes at most one
 # of them into another, so similar words stay similar, and keys stay few and short.
@@ -112,9 +113,13 @@ def correct_spelling(events: DataFrame, vocabulary: DataFrame, edits: int = 2) -
     """
     pieces = events.select("event_id", F.posexplode_outer(split_words(F.col("text"))).alias("pos", "piece"))
     pieces = pieces.withColumn("word", F.coalesce(normalize_text(F.col("piece")), F.lit("")))
-    unknown = pieces.select("word").where("word != ''").distinct().join(vocabulary, "word", "left_anti")
+    # Both tables are used several times below, and hold each typed word once. Stored, they are not derived from all texts each time.
+    spark = events.sparkSession
+    typed = write_and_reload(pieces.groupBy("word").count(), workspace(spark, "typed_words"))
+    unknown = typed.select("word").where("word != ''").join(vocabulary, "word", "left_anti")
     fixes = unknown.join(nearest_words(unknown, vocabulary, edits), "word", "left").withColumn("unknown", F.lit(True))
-    fixed = join_frequent(pieces, fixes, "word", "left")
+    fixes = write_and_reload(fixes, workspace(spark, "spelling_fixes"))
+    fixed = join_frequent(pieces, fixes, "word", "left", counts=typed)
     in_order = F.array_sort(F.collect_list(F.struct("pos", F.coalesce("nearest", "piece").alias("piece"))))
     return fixed.groupBy("event_id").agg(
         F.array_join(in_order["piece"], " ").alias("corrected_text"),

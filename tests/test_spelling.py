@@ -82,6 +82,23 @@ def test_texts_are_corrected(spark, text, expected):
     assert [tuple(r)[1:] for r in correct_spelling(events, vocabulary).collect()] == [expected]
 
 
+def test_odd_events_are_corrected_together(spark):
+    vocabulary = spark.createDataFrame([("the", 9), ("hen", 2)], "word string, count long")
+    # Made-up events: a null id, an id that comes twice, null, blank and repeated texts.
+    rows = [(None, "teh"), (1, "teh hen"), (1, "teh hen"), (2, None), (3, " "), (4, "teh ?"), (5, "teh ?"), (6, "qqqqqq")]
+    events = spark.createDataFrame(rows, "event_id long, text string")
+    assert {tuple(r) for r in correct_spelling(events, vocabulary).collect()} == {
+        (None, "the", 1, 1), (1, "the the hen hen", 2, 2), (2, "", 0, 0), (3, "", 0, 0), (4, "the ?", 1, 1), (5, "the ?", 1, 1), (6, "qqqqqq", 1, 0),
+    }
+
+
+def test_texts_are_not_split_again_for_each_lookup(spark):
+    vocabulary = spark.createDataFrame([("the", 9), ("hen", 2)], "word string, count long")
+    events = spark.createDataFrame([(1, "teh hen")], "event_id long, text string")
+    plan = correct_spelling(events, vocabulary)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Generate posexplode") <= 2
+
+
 def test_without_a_corpus_or_events(spark):
     ship_code()
     none = spark.createDataFrame([], "word string, count long")
@@ -104,3 +121,5 @@ def test_frequent_keys_join_like_others(spark, how):
     rows = spark.createDataFrame([("a", i) for i in range(50)] + [("b", 1), ("c", 2), ("d", 3), (None, 4)], "k string, n int")
     table = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("x", 3.0)], "k string, v double")
     assert_same_rows(join_frequent(rows, table, "k", how, frequent=2), rows.join(table, "k", how).toPandas())
+    counts = rows.groupBy("k").count()
+    assert_same_rows(join_frequent(rows, table, "k", how, frequent=2, counts=counts), rows.join(table, "k", how).toPandas())
